@@ -78,10 +78,10 @@ def _changes_frame(pdf: pd.DataFrame, keys: list[str], threshold: float, startup
         )
     days = pdf["ts_index"].to_numpy()
     found = kernels.sequential_changes(pdf["value"].to_numpy(dtype=float), threshold, startup)
-    out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(found) for k in keys})
-    out["ts_index"] = [days[s] for s, _, _ in found]
-    out["detected_at"] = [days[t] for _, t, _ in found]
-    out["statistic"] = [z for _, _, z in found]
+    out = pd.DataFrame({k: pd.Series([pdf[k].iloc[0]] * len(found), dtype=object) for k in keys})
+    out["ts_index"] = pd.Series([days[s] for s, _, _ in found], dtype=object)
+    out["detected_at"] = pd.Series([days[t] for _, t, _ in found], dtype=object)
+    out["statistic"] = pd.Series([z for _, _, z in found], dtype=float)
     return out
 
 
