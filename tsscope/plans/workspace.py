@@ -8,6 +8,7 @@ nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,16 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tsscope/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, table: str, source: str) -> str:
+    """The lasting folder of a table built from the tables under ``source``.
+
+    Reruns over the same source reach the same table, so upserts stay
+    idempotent across runs.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/tsscope/{table}/{digest}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back."""
     writer = df.write.mode("errorifexists")

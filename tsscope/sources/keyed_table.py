@@ -1,0 +1,110 @@
+"""Keyed tables that support upserts and full replacement on plain Parquet.
+
+Data is only ever appended: every write adds files tagged with a new
+version and then appends one row to the table's commit log.  Readers see,
+for every key, the row of the latest committed version at or after the
+latest full replacement; a row whose ``_deleted`` flag is set removes its
+key.  Files of a write that never committed (a lost job) are ignored, and
+writing the same rows again changes nothing, so jobs can be retried and
+streaming micro-batches replayed safely.
+
+Layout under ``root``: ``data/`` (Parquet, optionally partitioned) and
+``commits/`` (one row per committed version: ``version``, ``kind`` which is
+``replace`` or ``upsert``, ``committed_at``).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "_version"
+DELETED = "_deleted"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.partition_by = list(partition_by)
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.commits_path)
+        except AnalysisException:
+            return None
+
+    def _heads(self) -> tuple[int, int]:
+        """(last committed version, last replace version); (0, 0) for an empty table."""
+        commits = self._commits()
+        if commits is None:
+            return 0, 0
+        row = commits.agg(
+            F.max("version").alias("v"),
+            F.max(F.when(F.col("kind") == "replace", F.col("version"))).alias("b"),
+        ).first()
+        return int(row["v"] or 0), int(row["b"] or 0)
+
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        last, _ = self._heads()
+        version = last + 1
+        tagged = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        if DELETED not in rows.columns:
+            tagged = tagged.withColumn(DELETED, F.lit(False))
+        writer = tagged.write.mode("append")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.data_path)
+        commit = self.spark.createDataFrame(
+            [(version, kind, dt.datetime.now())], "version bigint, kind string, committed_at timestamp_ntz"
+        )
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        return version
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table; earlier versions are no longer read."""
+        return self._write(rows, "replace")
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Insert or overwrite the given keys; rows with ``_deleted`` true remove them."""
+        return self._write(rows, "upsert")
+
+    def delete_keys(self, keys: DataFrame, like: DataFrame) -> int:
+        """Remove the given keys (``keys`` holds the key columns; ``like`` gives the schema)."""
+        cols = [F.col(c) if c in self.keys else F.lit(None).cast(like.schema[c].dataType).alias(c)
+                for c in like.columns]
+        return self.upsert(keys.select(*cols).withColumn(DELETED, F.lit(True)))
+
+    def written(self, version: int) -> DataFrame:
+        """The rows one committed write added, bookkeeping columns kept."""
+        return self.spark.read.parquet(self.data_path).where(F.col(VERSION) == F.lit(version))
+
+    def read(self, include_deleted: bool = False) -> DataFrame | None:
+        """Current rows (bookkeeping columns dropped); None if nothing was ever committed."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        _, base = self._heads()
+        data = self.spark.read.parquet(self.data_path)
+        committed = commits.select(F.col("version").alias(VERSION))
+        live = data.where(F.col(VERSION) >= F.lit(base)).join(F.broadcast(committed), VERSION, "left_semi")
+        values = [c for c in data.columns if c not in self.keys]
+        latest = live.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("_row")
+        ).select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
+        if not include_deleted:
+            latest = latest.where(~F.col(DELETED))
+        return latest.drop(VERSION, DELETED)
