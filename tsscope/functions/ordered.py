@@ -1,11 +1,15 @@
 """Running sums in value order per key, without one task per key.
 
 A window ``partitionBy(key).orderBy(value)`` puts every value of a key in
-one task; if one feed holds a third of all readings that task holds a third
+one task; if one feed holds a third of all readings, that task holds a third
 of the data.  :func:`running_counts` splits each key's value range into
 blocks with bounded-memory approximate percentiles, runs the window per
 ``(key, block)`` and adds block offsets from a small table of block totals,
 which gives the same exact running sums.
+
+The input is read once: the per-key bounds, the windowed rows and the
+block totals all derive from the same aggregated input, so Spark reuses its
+shuffle output instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCKS = 64
+BOUNDS_ACCURACY = 10000
 
 
 def _block_of(value: Column, bounds: Column) -> Column:
@@ -33,18 +38,22 @@ def running_counts(
     """Exact inclusive running sums of ``count_cols`` per key in ``value`` order.
 
     ``counted`` must hold one row per distinct ``(keys, value)``.  Returns its
-    rows plus ``cum_<c>`` for every count column and ``next_value``, the next
-    larger value of the same key (null for the largest).
+    rows plus, for every count column ``c``, ``cum_<c>`` (running sum) and
+    ``total_<c>`` (the key's total), and ``next_value``, the next larger
+    value of the same key (null for the largest).
     """
     keys = list(keys)
     if blocks > 1:
         splits = [i / blocks for i in range(1, blocks)]
+        # The bounds read the counts too (a key always has a positive total), so
+        # the bounds and the windowed rows share one aggregated input.
         bounds = counted.groupBy(*keys).agg(
-            F.percentile_approx(F.col(value), splits, 10000).alias("_bounds")
+            F.percentile_approx(F.col(value), splits, BOUNDS_ACCURACY).alias("_bounds"),
+            F.sum(count_cols[0]).alias("_n"),
         )
         with_block = counted.join(bounds, keys).withColumn(
-            "_blk", _block_of(F.col(value), F.col("_bounds"))
-        ).drop("_bounds")
+            "_blk", F.when(F.col("_n") > 0, _block_of(F.col(value), F.col("_bounds"))).otherwise(F.lit(0))
+        ).drop("_bounds", "_n")
     else:
         with_block = counted.withColumn("_blk", F.lit(0))
 
@@ -56,22 +65,26 @@ def running_counts(
         F.lead(value).over(in_block).alias("_lead"),
     )
 
-    # Block totals and offsets: a table of (keys x blocks) rows.
+    # Block totals, offsets and key totals: a small table of (keys x blocks)
+    # rows; its input shuffle is the same as the window's and is reused.
     totals = local.groupBy(*keys, "_blk").agg(
-        *[F.sum(c).alias(f"_bt_{c}") for c in count_cols],
+        *[F.max(f"_lc_{c}").alias(f"_bt_{c}") for c in count_cols],
         F.min(value).alias("_first"),
     )
     by_block = Window.partitionBy(*keys).orderBy("_blk")
     before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(*keys)
     offsets = totals.select(
         *keys,
         "_blk",
         *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in count_cols],
+        *[F.sum(f"_bt_{c}").over(whole_key).alias(f"total_{c}") for c in count_cols],
         F.lead("_first").over(by_block).alias("_next_first"),
     )
     joined = local.join(offsets, keys + ["_blk"])
     return joined.select(
         *[F.col(c) for c in counted.columns],
         *[(F.col(f"_off_{c}") + F.col(f"_lc_{c}")).alias(f"cum_{c}") for c in count_cols],
+        *[F.col(f"total_{c}") for c in count_cols],
         F.coalesce(F.col("_lead"), F.col("_next_first")).alias("next_value"),
     )

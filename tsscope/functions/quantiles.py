@@ -46,43 +46,41 @@ def exact_quantiles(
 
     ``df`` must already hold only the values to use (no null or NaN).
     Returns ``(*keys, n, p_index, p, value)``: one row per key and
-    probability, where ``p_index`` is the position in ``probs``.
+    probability, where ``p_index`` is the position in ``probs``.  Each
+    distinct value carries its rank range; only the (at most two) values
+    around each target rank survive, so the final grouping is tiny.
     """
     keys = list(keys)
     counted = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_counts(counted, keys, "_v", ["_c"], blocks=blocks)
-
-    n = counted.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    targets = n.select(
-        *keys,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("p_index"),
-                        F.lit(float(p)).alias("p"),
-                        # zero-based h = (n-1)p; the two order statistics around it, 1-based
-                        (F.floor((F.col("n") - 1) * F.lit(float(p))) + 1).alias("r_lo"),
-                        (F.ceil((F.col("n") - 1) * F.lit(float(p))) + 1).alias("r_hi"),
-                        ((F.col("n") - 1) * F.lit(float(p))
-                         - F.floor((F.col("n") - 1) * F.lit(float(p)))).alias("g"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
+    ranked = running_counts(counted, keys, "_v", ["_c"], blocks=blocks).select(
+        *keys, "_v", F.col("total__c").alias("n"),
+        (F.col("cum__c") - F.col("_c") + 1).alias("_from"), F.col("cum__c").alias("_to"),
+    )
+    h = [(F.col("n") - 1).cast("double") * F.lit(float(p)) for p in probs]
+    targets = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("p_index"),
+                F.lit(float(p)).alias("p"),
+                # zero-based h = (n-1)p; the order statistics around it, as 1-based ranks
+                (F.floor(h[i]) + 1).cast("bigint").alias("r_lo"),
+                (F.ceil(h[i]) + 1).cast("bigint").alias("r_hi"),
+                (h[i] - F.floor(h[i])).alias("g"),
             )
-        ).alias("t"),
-    ).select(*keys, "n", "t.*")
-
-    first = ranked.select(*keys, "_v", (F.col("cum__c") - F.col("_c") + 1).alias("_from"),
-                          F.col("cum__c").alias("_to"))
-    hits = first.join(targets, keys).where(
-        F.col("r_lo").between(F.col("_from"), F.col("_to"))
-        | F.col("r_hi").between(F.col("_from"), F.col("_to"))
+            for i, p in enumerate(probs)
+        ]
+    )
+
+    def covers(r: Column) -> Column:
+        return (r >= F.col("_from")) & (r <= F.col("_to"))
+
+    hits = ranked.select(
+        *keys, "n", "_v", "_from", "_to",
+        F.explode(F.filter(targets, lambda t: covers(t["r_lo"]) | covers(t["r_hi"]))).alias("t"),
     )
-    picked = hits.groupBy(*keys, "n", "p_index", "p", "g").agg(
-        F.max(F.when(F.col("r_lo").between(F.col("_from"), F.col("_to")), F.col("_v"))).alias("_x_lo"),
-        F.max(F.when(F.col("r_hi").between(F.col("_from"), F.col("_to")), F.col("_v"))).alias("_x_hi"),
+    picked = hits.groupBy(*keys, "n", "t.p_index", "t.p", "t.g").agg(
+        F.max(F.when(covers(F.col("t.r_lo")), F.col("_v"))).alias("_x_lo"),
+        F.max(F.when(covers(F.col("t.r_hi")), F.col("_v"))).alias("_x_hi"),
     )
     return picked.select(
         *keys, "n", "p_index", "p",

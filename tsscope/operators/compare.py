@@ -70,8 +70,8 @@ def wasserstein(
         F.count_if(F.col(side) == F.lit(left)).alias("_cl"),
         F.count_if(F.col(side) == F.lit(right)).alias("_cr"),
     )
-    sizes = counted.groupBy(*keys).agg(F.sum("_cl").alias("n_left"), F.sum("_cr").alias("n_right"))
-    cdf = running_counts(counted, keys, "_v", ["_cl", "_cr"], blocks=blocks).join(sizes, keys)
+    cdf = running_counts(counted, keys, "_v", ["_cl", "_cr"], blocks=blocks).withColumnRenamed(
+        "total__cl", "n_left").withColumnRenamed("total__cr", "n_right")
     both = (F.col("n_left") > 0) & (F.col("n_right") > 0)
     gap = F.abs(
         F.col("cum__cl") / F.col("n_left").cast("double") - F.col("cum__cr") / F.col("n_right").cast("double")

@@ -132,17 +132,17 @@ def stl(
 def midranks(x: np.ndarray) -> np.ndarray:
     """1-based ranks with ties given their mean rank."""
     x = np.asarray(x, dtype=float)
+    n = len(x)
+    if n == 0:
+        return np.empty(0)
     order = np.argsort(x, kind="mergesort")
     xs = x[order]
-    ranks = np.empty(len(x))
-    i = 0
-    n = len(x)
-    while i < n:
-        j = i
-        while j + 1 < n and xs[j + 1] == xs[i]:
-            j += 1
-        ranks[order[i : j + 1]] = (i + j) / 2.0 + 1.0
-        i = j + 1
+    first = np.r_[True, xs[1:] != xs[:-1]]
+    group = np.cumsum(first) - 1
+    starts = np.flatnonzero(first)
+    ends = np.r_[starts[1:], n]
+    ranks = np.empty(n)
+    ranks[order] = ((starts + ends - 1) / 2.0 + 1.0)[group]
     return ranks
 
 
