@@ -1,8 +1,9 @@
 -- Best single rank-statistic split of each source's monthly score_var1 mean.
 WITH m AS (
-  SELECT source_id, strftime(CAST(ts AS DATE), '%Y-%m') AS ts_index, avg(score_var1) AS value FROM observations
+  SELECT source_id, strftime(CAST(ts AS DATE), '%Y-%m') AS ts_index,
+         CAST(sum(CAST(score_var1 AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS value FROM observations
   WHERE ts IS NOT NULL AND score_var1 IS NOT NULL AND NOT isnan(score_var1)
-  GROUP BY 1, 2 HAVING NOT isnan(avg(score_var1))),
+  GROUP BY 1, 2),
 r AS (
   SELECT source_id, ts_index, value,
          row_number() OVER (PARTITION BY source_id ORDER BY ts_index) AS k,

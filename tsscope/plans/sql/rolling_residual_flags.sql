@@ -1,6 +1,7 @@
 -- Daily finite score_var1 mean, residual from its centred 7-row mean, fences (k = 3) on the residuals.
 WITH d AS (
-  SELECT source_id, CAST(ts AS DATE) AS ts_index, avg(score_var1) AS value FROM observations
+  SELECT source_id, CAST(ts AS DATE) AS ts_index,
+         CAST(sum(CAST(score_var1 AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS value FROM observations
   WHERE ts IS NOT NULL AND score_var1 IS NOT NULL AND NOT isnan(score_var1) AND abs(score_var1) < 'Infinity'::DOUBLE
   GROUP BY 1, 2),
 r AS (

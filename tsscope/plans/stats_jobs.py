@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tsscope.functions.aggregates import stable_mean
 from tsscope.functions.buckets import month_key, to_day
 from tsscope.functions.predicates import finite
 from tsscope.functions.quantiles import (
@@ -56,7 +57,7 @@ def _finite_sample(obs: DataFrame, column: str) -> DataFrame:
 
 def _daily_finite_mean(obs: DataFrame, column: str = "score_var1") -> DataFrame:
     base = series_base(obs, "ts", column, SOURCE, freq="day", keep=finite)
-    return base.groupBy("source_id", "ts_index").agg(F.avg("value").alias("value"))
+    return base.groupBy("source_id", "ts_index").agg(stable_mean(F.col("value")).alias("value"))
 
 
 # ------------------------------------------------------------ outliers
@@ -231,7 +232,7 @@ def compare_periods(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_best_split(spark: SparkSession, base: str) -> DataFrame:
     """Best single change point of each source's monthly score_var1 mean (threshold 3.2)."""
-    monthly = build_series(_obs(spark, base), "ts", "score_var1", SOURCE, freq="month", agg="mean", sort=False)
+    monthly = build_series(_obs(spark, base), "ts", "score_var1", SOURCE, freq="month", agg=stable_mean, sort=False)
     return best_split(monthly, SOURCE, threshold=3.2)
 
 
