@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCKS = 64
-BOUNDS_ACCURACY = 10000
+BOUNDS_ACCURACY = 1000  # block bounds only need to split keys roughly evenly
 
 
 def _block_of(value: Column, bounds: Column) -> Column:

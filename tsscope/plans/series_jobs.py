@@ -251,3 +251,37 @@ def volume_shortfall_days(spark: SparkSession, base: str) -> DataFrame:
     return joined.select("source_id", "ts_index", d.alias("delivered"), "volume", ratio.alias("ratio")).where(
         F.col("ratio") < 0.5
     )
+
+
+def daily_mean_from(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean of score_var1 per source from 2024-06-01 (inclusive lower bound only)."""
+    return build_series(_obs(spark, base), "ts", "score_var1", SOURCE, freq="day", agg="mean",
+                        start="2024-06-01 00:00:00")
+
+
+def daily_mean_until(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean of score_var1 per source before 2023-06-01 (exclusive upper bound only)."""
+    return build_series(_obs(spark, base), "ts", "score_var1", SOURCE, freq="day", agg="mean",
+                        end="2023-06-01 00:00:00")
+
+
+def reading_days(spark: SparkSession, base: str) -> DataFrame:
+    """Day bucket of every reading with a time: ``(obs_id, source_id, ts, day)``, repeats kept."""
+    obs = _obs(spark, base)
+    return obs.where(F.col("ts").isNotNull()).select("obs_id", "source_id", "ts", to_day(F.col("ts")).alias("day"))
+
+
+def daily_latency_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean of score_var2 per source; infinities carry into the mean, NaN means are dropped."""
+    return build_series(_obs(spark, base), "ts", "score_var2", SOURCE, freq="day", agg="mean")
+
+
+def daily_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact daily quantiles (50, 75, 95, 98, 99%) of the integer score score_var1 per source."""
+    return quantile_series(_obs(spark, base), "ts", "score_var1", SOURCE, freq="day")
+
+
+def weekly_share_at_target(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly share of usable score_var7 readings exactly at 900: count-equal series over count series."""
+    b = series_base(_obs(spark, base), "ts", "score_var7", SOURCE, freq="week")
+    return series_ratio(aggregate_series(b, SOURCE, "count_equal"), aggregate_series(b, SOURCE, "count"), SOURCE)
