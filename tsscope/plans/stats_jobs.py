@@ -31,6 +31,7 @@ from tsscope.operators.anomalies import (
 )
 from tsscope.operators.changepoints import annotate, best_split, change_points, segment_summary
 from tsscope.operators.compare import wasserstein
+from tsscope.operators.incidents import incident_days
 from tsscope.operators.series import build_series, series_base
 from tsscope.sources.catalog import active_variables, to_long
 from tsscope.sources.tables import read_table
@@ -276,27 +277,6 @@ def _counted_incidents(spark: SparkSession, base: str, label: str = "VAR1") -> D
     ).select("incident_id", "source_id", "starts_at", "ends_at")
 
 
-def incident_days(incidents: DataFrame, series: DataFrame) -> DataFrame:
-    """``(source_id, ts_index, incident_id)`` for every series day an incident covers.
-
-    An incident covers day d when [starts_at, ends_at) overlaps [d, d + 1 day);
-    an open end runs to the end of time.  Incidents are expanded into days
-    inside their source's series span only, then matched by an equi-join.
-    """
-    span = series.groupBy("source_id").agg(F.min("ts_index").alias("_lo"), F.max("ts_index").alias("_hi"))
-    inc = incidents.join(span, "source_id")
-    first = F.greatest(to_day(F.col("starts_at")), F.col("_lo"))
-    # last day d with d < ends_at: the day before ends_at when it falls on midnight
-    end_day = to_day(F.col("ends_at"))
-    last_open = F.when(F.col("ends_at") == end_day.cast("timestamp_ntz"), F.date_sub(end_day, 1)).otherwise(end_day)
-    last = F.least(F.coalesce(last_open, F.col("_hi")), F.col("_hi"))
-    valid = F.col("ends_at").isNull() | (F.col("ends_at") > F.col("starts_at"))
-    days = inc.where(valid & (first <= last)).select(
-        "source_id", "incident_id", F.explode(F.sequence(first, last)).alias("ts_index")
-    )
-    return days.join(series.select("source_id", "ts_index"), ["source_id", "ts_index"])
-
-
 def detector_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Precision and recall of the rolling-residual detector against counted VAR1 incidents."""
     flags = rolling_residual_flags(spark, base).select("source_id", "ts_index", "is_anomaly")
