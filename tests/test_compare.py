@@ -57,7 +57,7 @@ def test_wasserstein_against_numpy_with_a_hot_key(spark):
         data[key] = (left, right)
         rows += [(key, "left", v) for v in left] + [(key, "right", v) for v in right]
     df = spark.createDataFrame(rows, "k string, side string, value double")
-    got = {r["k"]: r["distance"] for r in wasserstein(df, ["k"], blocks=16).collect()}
+    got = {r["k"]: r["distance"] for r in wasserstein(df, ["k"], blocks=16, block_rows=100).collect()}
     for key, (left, right) in data.items():
         assert math.isclose(got[key], _np_wasserstein(np.array(left), np.array(right)), rel_tol=1e-9)
 
@@ -67,7 +67,7 @@ def test_running_counts_blocked_equals_single_block(spark):
     rows = [("hot" if i % 3 else "cold", float(v), 1) for i, v in enumerate(rng.sample(range(100000), 5000))]
     df = spark.createDataFrame(rows, "k string, v double, c int")
     one = {(r["k"], r["v"]): (r["cum_c"], r["next_value"]) for r in running_counts(df, ["k"], "v", ["c"], 1).collect()}
-    many = {(r["k"], r["v"]): (r["cum_c"], r["next_value"]) for r in running_counts(df, ["k"], "v", ["c"], 32).collect()}
+    many = {(r["k"], r["v"]): (r["cum_c"], r["next_value"]) for r in running_counts(df, ["k"], "v", ["c"], 32, block_rows=500).collect()}
     assert one == many
 
 
@@ -77,7 +77,7 @@ def test_exact_quantiles_against_numpy(spark):
             "z": [4.0]}
     df = spark.createDataFrame([(k, v) for k, vs in vals.items() for v in vs], "k string, v double")
     probs = (0.0, 0.25, 0.5, 0.95, 0.99, 1.0)
-    got = {(r["k"], r["p"]): r["value"] for r in exact_quantiles(df, ["k"], "v", probs, blocks=8).collect()}
+    got = {(r["k"], r["p"]): r["value"] for r in exact_quantiles(df, ["k"], "v", probs, blocks=8, block_rows=10).collect()}
     for k, vs in vals.items():
         for p in probs:
             assert math.isclose(got[(k, p)], float(np.quantile(vs, p)), rel_tol=1e-12, abs_tol=1e-12)

@@ -70,3 +70,12 @@ def test_late_merge_equals_full_refresh(spark, odd, scratch):
     for key, value in written.items():
         assert _close(value, full.get(key)) or (value is None and key in old and key not in full)
     assert all(_close(old[k], full[k]) for k in full if k in old and k not in written)
+
+
+def test_compact_keeps_rows(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/kc", ["k"])
+    for i in range(4):
+        t.upsert(spark.createDataFrame([(i, "a"), (i + 1, f"b{i}")], "k int, v string"))
+    before = _rows(t.read())
+    t.compact()
+    assert _rows(t.read()) == before == [(0, "a"), (1, "a"), (2, "a"), (3, "a"), (4, "b3")]

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsscope.functions.ordered import DEFAULT_BLOCKS, running_counts
+from tsscope.functions.ordered import DEFAULT_BLOCK_ROWS, DEFAULT_BLOCKS, running_counts
 
 DEFAULT_PROBS = (0.5, 0.75, 0.95, 0.98, 0.99)
 
@@ -41,6 +41,7 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float] = DEFAULT_PROBS,
     blocks: int = DEFAULT_BLOCKS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Exact type-7 quantiles of ``value`` per key, in long form.
 
@@ -52,7 +53,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     counted = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_counts(counted, keys, "_v", ["_c"], blocks=blocks).select(
+    ranked = running_counts(counted, keys, "_v", ["_c"], blocks=blocks, block_rows=block_rows).select(
         *keys, "_v", F.col("total__c").alias("n"),
         (F.col("cum__c") - F.col("_c") + 1).alias("_from"), F.col("cum__c").alias("_to"),
     )
@@ -95,9 +96,10 @@ def exact_quantiles_wide(
     probs: Sequence[float],
     names: Sequence[str],
     blocks: int = DEFAULT_BLOCKS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Exact quantiles per key as columns ``names`` (one row per key, plus ``n``)."""
-    long = exact_quantiles(df, keys, value, probs, blocks=blocks)
+    long = exact_quantiles(df, keys, value, probs, blocks=blocks, block_rows=block_rows)
     return long.groupBy(*keys).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("p_index") == i, F.col("value"))).alias(name) for i, name in enumerate(names)],

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsscope.functions.ordered import DEFAULT_BLOCKS, running_counts
+from tsscope.functions.ordered import DEFAULT_BLOCK_ROWS, DEFAULT_BLOCKS, running_counts
 from tsscope.sources.tables import quoted
 
 POS_INF = float("inf")
@@ -55,6 +55,7 @@ def wasserstein(
     left: str = "left",
     right: str = "right",
     blocks: int = DEFAULT_BLOCKS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """1-Wasserstein distance between the left and right samples of each key.
 
@@ -70,7 +71,7 @@ def wasserstein(
         F.count_if(F.col(side) == F.lit(left)).alias("_cl"),
         F.count_if(F.col(side) == F.lit(right)).alias("_cr"),
     )
-    cdf = running_counts(counted, keys, "_v", ["_cl", "_cr"], blocks=blocks).withColumnRenamed(
+    cdf = running_counts(counted, keys, "_v", ["_cl", "_cr"], blocks=blocks, block_rows=block_rows).withColumnRenamed(
         "total__cl", "n_left").withColumnRenamed("total__cr", "n_right")
     both = (F.col("n_left") > 0) & (F.col("n_right") > 0)
     gap = F.abs(

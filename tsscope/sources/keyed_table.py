@@ -10,7 +10,8 @@ streaming micro-batches replayed safely.
 
 Layout under ``root``: ``data/`` (Parquet, optionally partitioned) and
 ``commits/`` (one row per committed version: ``version``, ``kind`` which is
-``replace`` or ``upsert``, ``committed_at``).
+``replace`` or ``upsert``, ``committed_at``).  The number of live versions
+stays small when writers call :meth:`compact` now and then.
 """
 
 from __future__ import annotations
@@ -88,23 +89,40 @@ class KeyedTable:
                 for c in like.columns]
         return self.upsert(keys.select(*cols).withColumn(DELETED, F.lit(True)))
 
+    def compact(self) -> int | None:
+        """Rewrite the current rows as one replace, so reads need no per-key resolution."""
+        current = self.read(include_deleted=False)
+        if current is None:
+            return None
+        return self.replace(current.select(*current.columns))
+
     def written(self, version: int) -> DataFrame:
         """The rows one committed write added, bookkeeping columns kept."""
         return self.spark.read.parquet(self.data_path).where(F.col(VERSION) == F.lit(version))
 
     def read(self, include_deleted: bool = False) -> DataFrame | None:
-        """Current rows (bookkeeping columns dropped); None if nothing was ever committed."""
+        """Current rows (bookkeeping columns dropped); None if nothing was ever committed.
+
+        Keys are expected to be unique within one write.  When a single
+        committed write is live (right after a replace), its rows are the
+        table and no per-key resolution is needed.
+        """
         commits = self._commits()
         if commits is None:
             return None
         _, base = self._heads()
         data = self.spark.read.parquet(self.data_path)
-        committed = commits.select(F.col("version").alias(VERSION))
-        live = data.where(F.col(VERSION) >= F.lit(base)).join(F.broadcast(committed), VERSION, "left_semi")
-        values = [c for c in data.columns if c not in self.keys]
-        latest = live.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("_row")
-        ).select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
+        live_commits = commits.where(F.col("version") >= F.lit(base)).select(F.col("version").alias(VERSION))
+        first_two = live_commits.distinct().limit(2).collect()
+        if len(first_two) == 1:
+            latest = data.where(F.col(VERSION) == F.lit(int(first_two[0][0])))
+        else:
+            # one row per live commit: a small broadcast side
+            live = data.where(F.col(VERSION) >= F.lit(base)).join(F.broadcast(live_commits), VERSION, "left_semi")
+            values = [c for c in data.columns if c not in self.keys]
+            latest = live.groupBy(*self.keys).agg(
+                F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("_row")
+            ).select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
         if not include_deleted:
             latest = latest.where(~F.col(DELETED))
         return latest.drop(VERSION, DELETED)
