@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCKS = 64
-DEFAULT_BLOCK_ROWS = 1_000_000  # distinct values a key may hold before it is split
 BOUNDS_ACCURACY = 1000  # block bounds only need to split keys roughly evenly
 
 
@@ -35,7 +34,6 @@ def running_counts(
     value: str,
     count_cols: Sequence[str],
     blocks: int = DEFAULT_BLOCKS,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Exact inclusive running sums of ``count_cols`` per key in ``value`` order.
 
@@ -44,22 +42,19 @@ def running_counts(
     ``total_<c>`` (the key's total), and ``next_value``, the next larger
     value of the same key (null for the largest).
 
-    Keys with more than ``block_rows`` distinct values are split into
-    ``blocks`` value ranges; smaller keys stay whole, which costs nothing
-    extra.
+    Every key is split into ``blocks`` value ranges whose bounds come from
+    the same aggregated input, so the input is read once.
     """
     keys = list(keys)
     if blocks > 1:
         splits = [i / blocks for i in range(1, blocks)]
-        sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
-        large = sizes.where(F.col("_distinct") > F.lit(block_rows)).select(*keys)
         # The bounds read the counts too (a key always has a positive total), so
         # the bounds and the windowed rows share one aggregated input.
-        bounds = counted.join(large, keys, "left_semi").groupBy(*keys).agg(
+        bounds = counted.groupBy(*keys).agg(
             F.percentile_approx(F.col(value), splits, BOUNDS_ACCURACY).alias("_bounds"),
             F.sum(count_cols[0]).alias("_n"),
         )
-        with_block = counted.join(bounds, keys, "left").withColumn(
+        with_block = counted.join(bounds, keys).withColumn(
             "_blk",
             F.when(F.col("_n") > 0, _block_of(F.col(value), F.col("_bounds"))).otherwise(F.lit(0)),
         ).drop("_bounds", "_n")
