@@ -7,7 +7,7 @@ WITH long AS (
              FROM observations WHERE ts IS NOT NULL)
     ON VAR1, VAR2, VAR3, VAR4, VAR5, VAR6, VAR7, VAR8, VAR9 INTO NAME label VALUE value)
   WHERE value IS NOT NULL AND NOT isnan(value) AND abs(value) < 'Infinity'::DOUBLE
-    AND label IN (SELECT label FROM variable_catalog WHERE enabled)),
+    AND label IN (SELECT label FROM variable_catalog)),
 s AS (
   SELECT q.request_id, 'left' AS side, l.value AS v FROM comparisons q JOIN long l
     ON l.source_id = q.source_id AND l.label = q.label
