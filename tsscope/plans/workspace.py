@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+TABLE_LAYOUT = 2  # layout of keyed tables (commit log with write ids)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder configured as ``spark.checkpoint.dir`` (or set on the context)."""
@@ -36,7 +38,7 @@ def table_dir(spark: SparkSession, table: str, source: str) -> str:
     idempotent across runs.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/tsscope/{table}/{digest}"
+    return f"{shared_root(spark)}/tsscope/tables-{TABLE_LAYOUT}/{table}/{digest}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -1,22 +1,26 @@
 """Keyed tables that support upserts and full replacement on plain Parquet.
 
-Data is only ever appended: every write adds files tagged with a new
-version and then appends one row to the table's commit log.  Readers see,
-for every key, the row of the latest committed version at or after the
-latest full replacement; a row whose ``_deleted`` flag is set removes its
-key.  Files of a write that never committed (a lost job) are ignored, and
-writing the same rows again changes nothing, so jobs can be retried and
-streaming micro-batches replayed safely.
+Data is only ever appended: every write adds files tagged with its own
+write id and a version number, then appends one row to the table's commit
+log.  Readers take, for every key, the row of the latest committed version
+at or after the latest full replacement; a row whose ``_deleted`` flag is
+set removes its key.  Files of a write that never committed (a lost job)
+are ignored, and writing the same rows again changes nothing, so jobs can
+be retried and streaming micro-batches replayed safely.  If two writers
+ever commit the same version number, the one with the smaller write id is
+read and the other is ignored.
 
 Layout under ``root``: ``data/`` (Parquet, optionally partitioned) and
-``commits/`` (one row per committed version: ``version``, ``kind`` which is
-``replace`` or ``upsert``, ``committed_at``).  The number of live versions
-stays small when writers call :meth:`compact` now and then.
+``commits/`` (one row per committed write: ``version``, ``write_id``,
+``kind`` which is ``replace`` or ``upsert``, ``committed_at``).  The number
+of live versions stays small when writers call :meth:`compact` now and
+then.  Keys are expected to be unique within one write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "_version"
+WRITE_ID = "_write_id"
 DELETED = "_deleted"
+COMMIT_SCHEMA = "version bigint, write_id string, kind string, committed_at timestamp_ntz"
 
 
 class KeyedTable:
@@ -43,14 +49,17 @@ class KeyedTable:
         return f"{self.root}/commits"
 
     def _commits(self) -> DataFrame | None:
+        """One row per version: the committed write read for it."""
         try:
-            return self.spark.read.parquet(self.commits_path)
+            log = self.spark.read.parquet(self.commits_path)
         except AnalysisException:
             return None
+        return log.groupBy("version").agg(
+            F.min_by(F.struct("write_id", "kind"), F.col("write_id")).alias("_c")
+        ).select("version", "_c.write_id", "_c.kind")
 
-    def _heads(self) -> tuple[int, int]:
+    def _heads(self, commits: DataFrame | None) -> tuple[int, int]:
         """(last committed version, last replace version); (0, 0) for an empty table."""
-        commits = self._commits()
         if commits is None:
             return 0, 0
         row = commits.agg(
@@ -60,18 +69,17 @@ class KeyedTable:
         return int(row["v"] or 0), int(row["b"] or 0)
 
     def _write(self, rows: DataFrame, kind: str) -> int:
-        last, _ = self._heads()
+        last, _ = self._heads(self._commits())
         version = last + 1
-        tagged = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        write_id = uuid.uuid4().hex
+        tagged = rows.withColumn(VERSION, F.lit(version).cast("bigint")).withColumn(WRITE_ID, F.lit(write_id))
         if DELETED not in rows.columns:
             tagged = tagged.withColumn(DELETED, F.lit(False))
         writer = tagged.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.data_path)
-        commit = self.spark.createDataFrame(
-            [(version, kind, dt.datetime.now())], "version bigint, kind string, committed_at timestamp_ntz"
-        )
+        commit = self.spark.createDataFrame([(version, write_id, kind, dt.datetime.now())], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         return version
 
@@ -97,32 +105,38 @@ class KeyedTable:
         return self.replace(current.select(*current.columns))
 
     def written(self, version: int) -> DataFrame:
-        """The rows one committed write added, bookkeeping columns kept."""
-        return self.spark.read.parquet(self.data_path).where(F.col(VERSION) == F.lit(version))
+        """The rows the committed write of ``version`` added, bookkeeping columns kept."""
+        commits = self._commits()
+        ids = commits.where(F.col("version") == F.lit(version)).select(F.col("write_id").alias(WRITE_ID))
+        data = self.spark.read.parquet(self.data_path)
+        return data.where(F.col(VERSION) == F.lit(version)).join(F.broadcast(ids), WRITE_ID, "left_semi")
 
     def read(self, include_deleted: bool = False) -> DataFrame | None:
         """Current rows (bookkeeping columns dropped); None if nothing was ever committed.
 
-        Keys are expected to be unique within one write.  When a single
-        committed write is live (right after a replace), its rows are the
-        table and no per-key resolution is needed.
+        When a single committed write is live (right after a replace), its
+        rows are the table and no per-key resolution is needed.
         """
         commits = self._commits()
         if commits is None:
             return None
-        _, base = self._heads()
+        _, base = self._heads(commits)
+        live = commits.where(F.col("version") >= F.lit(base)).select(
+            F.col("version").alias(VERSION), F.col("write_id").alias(WRITE_ID)
+        )
         data = self.spark.read.parquet(self.data_path)
-        live_commits = commits.where(F.col("version") >= F.lit(base)).select(F.col("version").alias(VERSION))
-        first_two = live_commits.distinct().limit(2).collect()
+        first_two = live.limit(2).collect()
         if len(first_two) == 1:
-            latest = data.where(F.col(VERSION) == F.lit(int(first_two[0][0])))
+            latest = data.where(
+                (F.col(VERSION) == F.lit(int(first_two[0][0]))) & (F.col(WRITE_ID) == F.lit(first_two[0][1]))
+            )
         else:
-            # one row per live commit: a small broadcast side
-            live = data.where(F.col(VERSION) >= F.lit(base)).join(F.broadcast(live_commits), VERSION, "left_semi")
+            # one row per live version: a small broadcast side
+            rows = data.where(F.col(VERSION) >= F.lit(base)).join(F.broadcast(live), [VERSION, WRITE_ID], "left_semi")
             values = [c for c in data.columns if c not in self.keys]
-            latest = live.groupBy(*self.keys).agg(
+            latest = rows.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("_row")
             ).select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
         if not include_deleted:
             latest = latest.where(~F.col(DELETED))
-        return latest.drop(VERSION, DELETED)
+        return latest.drop(VERSION, WRITE_ID, DELETED)
