@@ -84,7 +84,7 @@ def test_compact_keeps_rows(spark, scratch):
 def test_two_writers_of_one_version_never_mix(spark, scratch):
     first = KeyedTable(spark, f"{scratch}/race", ["k"])
     second = KeyedTable(spark, f"{scratch}/race", ["k"])
-    second._heads = lambda commits: (0, 0)  # a writer that has not seen the other commit yet
+    second._commits = lambda: {}  # a writer that has not seen the other commit yet
     first.replace(spark.createDataFrame([(1, "a"), (2, "a")], "k int, v string"))
     second.replace(spark.createDataFrame([(1, "b"), (3, "b")], "k int, v string"))
     rows = _rows(first.read())

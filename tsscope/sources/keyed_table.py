@@ -14,7 +14,8 @@ Layout under ``root``: ``data/`` (Parquet, optionally partitioned) and
 ``commits/`` (one row per committed write: ``version``, ``write_id``,
 ``kind`` which is ``replace`` or ``upsert``, ``committed_at``).  The number
 of live versions stays small when writers call :meth:`compact` now and
-then.  Keys are expected to be unique within one write.
+then; the log itself is small and read to the driver.  Keys are expected to be
+unique within one write.
 """
 
 from __future__ import annotations
@@ -48,25 +49,28 @@ class KeyedTable:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _commits(self) -> DataFrame | None:
-        """One row per version: the committed write read for it."""
+    def _commits(self) -> dict[int, tuple[str, str]]:
+        """Committed writes: version -> (write_id, kind), the smaller write id winning a version.
+
+        The log holds one small row per write, so it is read to the driver.
+        """
         try:
-            log = self.spark.read.parquet(self.commits_path)
+            rows = self.spark.read.parquet(self.commits_path).select("version", "write_id", "kind").collect()
         except AnalysisException:
-            return None
-        return log.groupBy("version").agg(
-            F.min_by(F.struct("write_id", "kind"), F.col("write_id")).alias("_c")
-        ).select("version", "_c.write_id", "_c.kind")
-
-    def _heads(self, commits: DataFrame | None) -> tuple[int, int]:
+            return {}
+        out: dict[int, tuple[str, str]] = {}
+        for r in rows:
+            v = int(r["version"])
+            if v not in out or r["write_id"] < out[v][0]:
+                out[v] = (r["write_id"], r["kind"])
+        return out
+
+    @staticmethod
+    def _heads(commits: dict[int, tuple[str, str]]) -> tuple[int, int]:
         """(last committed version, last replace version); (0, 0) for an empty table."""
-        if commits is None:
-            return 0, 0
-        row = commits.agg(
-            F.max("version").alias("v"),
-            F.max(F.when(F.col("kind") == "replace", F.col("version"))).alias("b"),
-        ).first()
-        return int(row["v"] or 0), int(row["b"] or 0)
+        last = max(commits, default=0)
+        base = max((v for v, (_, kind) in commits.items() if kind == "replace"), default=0)
+        return last, base
 
     def _write(self, rows: DataFrame, kind: str) -> int:
         last, _ = self._heads(self._commits())
@@ -106,10 +110,9 @@ class KeyedTable:
 
     def written(self, version: int) -> DataFrame:
         """The rows the committed write of ``version`` added, bookkeeping columns kept."""
-        commits = self._commits()
-        ids = commits.where(F.col("version") == F.lit(version)).select(F.col("write_id").alias(WRITE_ID))
+        write_id, _ = self._commits()[version]
         data = self.spark.read.parquet(self.data_path)
-        return data.where(F.col(VERSION) == F.lit(version)).join(F.broadcast(ids), WRITE_ID, "left_semi")
+        return data.where((F.col(VERSION) == F.lit(version)) & (F.col(WRITE_ID) == F.lit(write_id)))
 
     def read(self, include_deleted: bool = False) -> DataFrame | None:
         """Current rows (bookkeeping columns dropped); None if nothing was ever committed.
@@ -118,21 +121,15 @@ class KeyedTable:
         rows are the table and no per-key resolution is needed.
         """
         commits = self._commits()
-        if commits is None:
+        if not commits:
             return None
         _, base = self._heads(commits)
-        live = commits.where(F.col("version") >= F.lit(base)).select(
-            F.col("version").alias(VERSION), F.col("write_id").alias(WRITE_ID)
-        )
+        live = sorted((v, w) for v, (w, _) in commits.items() if v >= base)
         data = self.spark.read.parquet(self.data_path)
-        first_two = live.limit(2).collect()
-        if len(first_two) == 1:
-            latest = data.where(
-                (F.col(VERSION) == F.lit(int(first_two[0][0]))) & (F.col(WRITE_ID) == F.lit(first_two[0][1]))
-            )
+        if len(live) == 1:
+            latest = data.where((F.col(VERSION) == F.lit(live[0][0])) & (F.col(WRITE_ID) == F.lit(live[0][1])))
         else:
-            # one row per live version: a small broadcast side
-            rows = data.where(F.col(VERSION) >= F.lit(base)).join(F.broadcast(live), [VERSION, WRITE_ID], "left_semi")
+            rows = data.where(F.col(VERSION) >= F.lit(base)).where(F.col(WRITE_ID).isin([w for _, w in live]))
             values = [c for c in data.columns if c not in self.keys]
             latest = rows.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("_row")
