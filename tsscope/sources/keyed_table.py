@@ -126,14 +126,29 @@ class KeyedTable:
         _, base = self._heads(commits)
         live = sorted((v, w) for v, (w, _) in commits.items() if v >= base)
         data = self.spark.read.parquet(self.data_path)
+        def write_of(version: int, write_id: str):
+            return (F.col(VERSION) == F.lit(version)) & (F.col(WRITE_ID) == F.lit(write_id))
+
         if len(live) == 1:
-            latest = data.where((F.col(VERSION) == F.lit(live[0][0])) & (F.col(WRITE_ID) == F.lit(live[0][1])))
+            latest = data.where(write_of(*live[0]))
         else:
-            rows = data.where(F.col(VERSION) >= F.lit(base)).where(F.col(WRITE_ID).isin([w for _, w in live]))
+            # Later upserts are small next to the replaced base: resolve only their
+            # keys, and keep base rows whose keys no upsert touched.
+            has_base = commits.get(base, ("", ""))[1] == "replace"
+            deltas = live[1:] if has_base else live
+            delta_rows = data.where(F.col(VERSION) > F.lit(base if has_base else 0)).where(
+                F.col(WRITE_ID).isin([w for _, w in deltas]))
             values = [c for c in data.columns if c not in self.keys]
-            latest = rows.groupBy(*self.keys).agg(
+            resolved = delta_rows.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("_row")
             ).select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
+            if has_base:
+                kept = data.where(write_of(*live[0])).join(
+                    delta_rows.select(*self.keys).distinct(), self.keys, "left_anti"
+                )
+                latest = kept.unionByName(resolved.select(*kept.columns))
+            else:
+                latest = resolved
         if not include_deleted:
             latest = latest.where(~F.col(DELETED))
         return latest.drop(VERSION, WRITE_ID, DELETED)
