@@ -81,10 +81,6 @@ def parse_ts(text: Column) -> Column:
     return F.when(matched & (sec_int < 60), ts)
 
 
-def ts_is_valid(text: Column) -> Column:
-    return text.isin(*MISSING_TOKENS) | parse_ts(text).isNotNull()
-
-
 def parse_number(text: Column) -> Column:
     """Double of a valid number field; null for NA/empty or anything invalid."""
     special = F.when(text == F.lit("NaN"), F.lit(SPECIAL_NUMBERS["NaN"])) \
@@ -122,26 +118,37 @@ def classify_lines(raw_lines: DataFrame) -> DataFrame:
     )
     fields = F.transform(F.split(F.col("line"), ","), clean_field)
     j = j.withColumn("_fields", fields)
+    # the time is parsed once here and reused by :func:`readings`
+    j = j.withColumn("_t", F.col("_fields")[0]).withColumn("_ts", parse_ts(F.col("_t")))
     var_fields = F.slice(F.col("_fields"), 2, 1_000_000)
     bad_number = F.exists(var_fields, lambda f: ~number_is_valid(f))
+    ts_ok = F.col("_t").isin(*MISSING_TOKENS) | F.col("_ts").isNotNull()
     reason = (
         F.when(F.col("_names").isNull() | (F.trim(F.col("_names")[0]) != F.lit(TIME_FIELD)), F.lit("bad_header"))
         .when(F.size("_fields") != F.size("_names"), F.lit("field_count"))
-        .when(~ts_is_valid(F.col("_fields")[0]), F.lit("bad_ts"))
+        .when(~ts_ok, F.lit("bad_ts"))
         .when(bad_number, F.lit("bad_number"))
     )
     return j.withColumn("reason", reason)
 
 
 def readings(classified: DataFrame) -> DataFrame:
-    """Typed readings of the valid lines; variables the header lacks are null."""
+    """Typed readings of the valid lines; variables the header lacks are null.
+
+    Fields are first picked out by header position, then parsed, so each
+    field text is computed once however often the parser refers to it.
+    """
     valid = classified.where(F.col("reason").isNull())
-    cols = [parse_ts(F.col("_fields")[0]).alias("ts")]
+    picked = [F.col("_ts")]
     for k in range(1, N_VARIABLES + 1):
         pos = F.array_position(F.col("_names"), f"{EXPORT_PREFIX}{k}")
-        field = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        cols.append(parse_number(field).alias(f"score_var{k}"))
-    return valid.select("file_name", "line_no", *cols, "file_received_at")
+        picked.append(F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int"))).alias(f"_f{k}"))
+    fields = valid.select("file_name", "line_no", "file_received_at", *picked)
+    return fields.select(
+        "file_name", "line_no", F.col("_ts").alias("ts"),
+        *[parse_number(F.col(f"_f{k}")).alias(f"score_var{k}") for k in range(1, N_VARIABLES + 1)],
+        "file_received_at",
+    )
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
