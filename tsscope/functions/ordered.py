@@ -34,13 +34,14 @@ def running_counts(
     value: str,
     count_cols: Sequence[str],
     blocks: int = DEFAULT_BLOCKS,
+    with_next: bool = True,
 ) -> DataFrame:
     """Exact inclusive running sums of ``count_cols`` per key in ``value`` order.
 
     ``counted`` must hold one row per distinct ``(keys, value)``.  Returns its
     rows plus, for every count column ``c``, ``cum_<c>`` (running sum) and
-    ``total_<c>`` (the key's total), and ``next_value``, the next larger
-    value of the same key (null for the largest).
+    ``total_<c>`` (the key's total), and, with ``with_next``, ``next_value``,
+    the next larger value of the same key (null for the largest).
 
     Every key is split into ``blocks`` value ranges whose bounds come from
     the same aggregated input, so the input is read once.
@@ -66,14 +67,14 @@ def running_counts(
     local = with_block.select(
         "*",
         *[F.sum(c).over(upto).alias(f"_lc_{c}") for c in count_cols],
-        F.lead(value).over(in_block).alias("_lead"),
+        *([F.lead(value).over(in_block).alias("_lead")] if with_next else []),
     )
 
     # Block totals, offsets and key totals: a small table of (keys x blocks)
     # rows; its input shuffle is the same as the window's and is reused.
     totals = local.groupBy(*keys, "_blk").agg(
         *[F.max(f"_lc_{c}").alias(f"_bt_{c}") for c in count_cols],
-        F.min(value).alias("_first"),
+        *([F.min(value).alias("_first")] if with_next else []),
     )
     by_block = Window.partitionBy(*keys).orderBy("_blk")
     before = by_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -83,12 +84,12 @@ def running_counts(
         "_blk",
         *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in count_cols],
         *[F.sum(f"_bt_{c}").over(whole_key).alias(f"total_{c}") for c in count_cols],
-        F.lead("_first").over(by_block).alias("_next_first"),
+        *([F.lead("_first").over(by_block).alias("_next_first")] if with_next else []),
     )
     joined = local.join(offsets, keys + ["_blk"])
     return joined.select(
         *[F.col(c) for c in counted.columns],
         *[(F.col(f"_off_{c}") + F.col(f"_lc_{c}")).alias(f"cum_{c}") for c in count_cols],
         *[F.col(f"total_{c}") for c in count_cols],
-        F.coalesce(F.col("_lead"), F.col("_next_first")).alias("next_value"),
+        *([F.coalesce(F.col("_lead"), F.col("_next_first")).alias("next_value")] if with_next else []),
     )

@@ -52,7 +52,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     counted = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_counts(counted, keys, "_v", ["_c"], blocks=blocks).select(
+    ranked = running_counts(counted, keys, "_v", ["_c"], blocks=blocks, with_next=False).select(
         *keys, "_v", F.col("total__c").alias("n"),
         (F.col("cum__c") - F.col("_c") + 1).alias("_from"), F.col("cum__c").alias("_to"),
     )

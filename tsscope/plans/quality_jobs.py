@@ -62,8 +62,3 @@ def current_readings_table(spark: SparkSession, base: str) -> DataFrame:
     table = KeyedTable(spark, table_dir(spark, "current_readings", base), ["obs_id"])
     merge_into_current(table, obs)
     return table.read().select(*obs.columns)
-
-
-def latest_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    """Current readings computed directly (no table), for jobs that only need them in flight."""
-    return current_readings(read_table(spark, base, "observations"))
