@@ -35,13 +35,14 @@ def arrival_lateness_daily(spark: SparkSession, base: str) -> DataFrame:
     return arrival_lateness(read_table(spark, base, "observations"))
 
 
-def merge_into_current(table: KeyedTable, arriving: DataFrame) -> DataFrame:
+def merge_into_current(table: KeyedTable, arriving: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Upsert deliveries into a current-readings table; returns the rows that changed.
 
-    Only readings named in ``arriving`` are read back from the table; a
-    reading changes when a delivery wins on ``(received_at, file_name)``.
+    Only readings named in ``arriving`` are read back from the table (or
+    ``previous`` holds them already); a reading changes when a delivery wins
+    on ``(received_at, file_name)``.
     """
-    existing = table.read()
+    existing = table.read() if previous is None else previous
     if existing is None:
         changed = current_readings(arriving)
     else:
