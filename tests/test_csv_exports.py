@@ -50,7 +50,7 @@ def _num(text):
     return "bad", None
 
 
-def reference_parse(rows):
+def line_by_line_parse(rows):
     files = {}
     for r in rows:
         files.setdefault(r["file_name"], []).append(r)
@@ -97,10 +97,10 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_parse_matches_reference(spark, request, which):
+def test_parse_matches_line_by_line_reading(spark, request, which):
     base = request.getfixturevalue(which)
     rows = pq.read_table(f"{base}/raw_lines.parquet").to_pylist()
-    good, bad = reference_parse(rows)
+    good, bad = line_by_line_parse(rows)
     got_bad = {(r["file_name"], r["line_no"]): r["reason"] for r in ingest_jobs.rejected_lines(spark, base).collect()}
     assert got_bad == bad
     got = ingest_jobs.load_exports(spark, base).collect()
