@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_THRESHOLD = 3.2  # working default, not calibrated to a false-alarm rate
 DEFAULT_STARTUP = 20
-MAX_SEQUENTIAL_POINTS = 200_000
+MAX_SEQUENTIAL_POINTS = 20_000  # about fifty years of days; scoring grows with the square of the length
 
 
 def best_split(series: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
