@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsscope.operators.incidents import FEATURES, day_features, incident_pipeline, label_days, score
 from tsscope.plans.workspace import table_dir
+from tsscope.sources.keyed_table import KeyedTable
 from tsscope.sources.tables import read_table
 
+MODEL_NAME = "incident"
+
 HOLDOUT_FRACTION = 0.25
 SEED = 17
 
@@ -21,6 +26,27 @@ def labelled_days(spark: SparkSession, base: str) -> DataFrame:
     return label_days(days, read_table(spark, base, "incidents"))
 
 
+def _registry(spark: SparkSession, base: str) -> KeyedTable:
+    """Saved models by name: the path of the latest fit and when it was made."""
+    return KeyedTable(spark, f"{table_dir(spark, 'incident_model', base)}/registry", ["name"])
+
+
+def _save(spark: SparkSession, base: str, model: PipelineModel) -> str:
+    path = f"{table_dir(spark, 'incident_model', base)}/model-{uuid.uuid4().hex[:10]}"
+    model.write().save(path)
+    _registry(spark, base).upsert(spark.createDataFrame(
+        [(MODEL_NAME, path, dt.datetime.now())], "name string, path string, trained_at timestamp_ntz"
+    ))
+    return path
+
+
+def latest_model(spark: SparkSession, base: str) -> PipelineModel | None:
+    """The most recently trained incident model for these tables, if any."""
+    saved = _registry(spark, base).read()
+    row = saved.where(saved["name"] == MODEL_NAME).first() if saved is not None else None
+    return PipelineModel.load(row["path"]) if row is not None else None
+
+
 def _auc(df: DataFrame) -> float | None:
     stats = df.agg(F.countDistinct("label").alias("classes")).first()
     if stats["classes"] < 2:
@@ -40,7 +66,7 @@ def train_incident_model(spark: SparkSession, base: str) -> DataFrame:
     try:
         train, holdout = data.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
         model = incident_pipeline().fit(train)
-        model.write().save(f"{table_dir(spark, 'incident_model', base)}/model-{uuid.uuid4().hex[:10]}")
+        _save(spark, base, model)
         train_scored = score(model, train).withColumn("probability", F.col("probability").cast("double"))
         hold_scored = score(model, holdout).withColumn("probability", F.col("probability").cast("double"))
         lr = model.stages[-1]
@@ -58,9 +84,16 @@ def train_incident_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incident_risk(spark: SparkSession, base: str) -> DataFrame:
-    """Probability of an incident for every source day, ranked within each source (1 = riskiest)."""
-    data = labelled_days(spark, base).persist()
-    model = incident_pipeline().fit(data)
+    """Probability of an incident for every source day, ranked within each source (1 = riskiest).
+
+    Uses the latest model trained by :func:`train_incident_model`; when none
+    exists yet, one is trained on all labelled days and saved first.
+    """
+    data = labelled_days(spark, base)
+    model = latest_model(spark, base)
+    if model is None:
+        model = incident_pipeline().fit(data)
+        _save(spark, base, model)
     scored = score(model, data)
     rank = F.row_number().over(Window.partitionBy("source_id").orderBy(F.col("probability").desc(), "ts_index"))
     return scored.select(
