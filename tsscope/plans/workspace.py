@@ -2,8 +2,10 @@
 
 The folder is read from the session (``spark.checkpoint.dir``), never a
 machine-local temporary folder, so tables and streaming checkpoints survive
-the loss of any executor.  Every run writes into a fresh folder of its own;
-nothing is ever deleted.
+the loss of any executor.  One-off outputs (reports) go to a fresh folder
+per run; lasting tables (current readings, the series store, scan tables,
+models) live at a fixed folder per source of tables and change only through
+keyed-table commits.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
