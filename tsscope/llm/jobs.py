@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tsscope.llm.decontaminate import find_leaks
 from tsscope.llm.language_id import identify, train_filters
+from tsscope.llm.language_model import score_texts
 from tsscope.llm.neighbours import nearest
 from tsscope.llm.packing import pack
 from tsscope.llm.personal_data import KINDS, personal_spans
+from tsscope.llm.quality import score_quality, train_quality
+from tsscope.llm.repeats import remove_repeats
 from tsscope.llm.simhash import near_duplicates
 from tsscope.llm.texts import fold
 from tsscope.llm.url_filter import canonical_url, judge_urls, url_host
@@ -76,3 +79,24 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest(read_table(spark, base, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of good quality of every document, learned from a sample of the labelled ones."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 5) == 0).alias("held_out"))
+    labels = read_table(spark, base, "labels").select("doc_id", "quality")
+    net = train_quality(docs.where("not held_out").join(labels, "doc_id"), "doc_id", "text", "quality")
+    found = score_quality(docs, net, "text", ["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them."""
+    docs = read_table(spark, base, "documents").withColumn("held_out", fold(F.col("doc_id"), 7) == 2)
+    return score_texts(docs, "text", ~F.col("held_out"), ["doc_id", "held_out"])
+
+
+def without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    found = remove_repeats(read_table(spark, base, "documents"), "text", ["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

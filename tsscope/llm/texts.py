@@ -19,13 +19,13 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def byte_slices(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def byte_slices(column: pa.Array, limit: int | Iterator[int] = 8 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Whole texts of an Arrow column as byte buffers of about ``limit`` bytes.
 
     Yields ``(start, stop, data, offsets)``: rows ``start..stop`` of the column,
     their bytes one after another, and the ``stop - start + 1`` offsets of the
     texts in them.  Nulls count as empty.  A text longer than ``limit`` gets a
-    buffer of its own.
+    buffer of its own.  ``limit`` may be an iterator that gives each buffer's.
     """
     binary = pc.fill_null(column.cast(pa.large_binary()), b"")
     if isinstance(binary, pa.ChunkedArray):
@@ -38,7 +38,8 @@ def byte_slices(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, i
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer and data_buffer.size else np.zeros(0, np.uint8)
     start = 0
     while start < rows:
-        stop = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
+        size = limit if isinstance(limit, int) else next(limit)
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(rows, max(start + 1, stop))
         yield start, stop, data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start]
         start = stop
