@@ -31,7 +31,7 @@ START, END = bytes([254] * ORDERS[-1]), bytes([255])
 
 def block_sizes():
     """Sizes of the blocks to learn from: small first, so that even short inputs teach the weights."""
-    return chain((1 << b for b in range(17, 23)), repeat(8 << 20))
+    return chain((1 << b for b in range(17, 22)), repeat(4 << 20))
 
 
 def distinct_strings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

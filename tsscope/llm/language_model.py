@@ -125,7 +125,7 @@ def score_texts(docs: DataFrame, text: str, learn_from: Column, keep: list[str])
         likely, model = known.value, mixer.value
         for batch in batches:
             scores = np.zeros(batch.num_rows)
-            for start, stop, data, offsets in byte_slices(batch.column(width + 1)):
+            for start, stop, data, offsets in byte_slices(batch.column(width + 1), 4 << 20):
                 scores[start:stop] = model.score(_LOWER[data], offsets)
             numbers = batch.column(width).to_pylist()
             own, rare_row, rare_word, rare_n = [], [], [], []

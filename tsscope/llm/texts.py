@@ -19,7 +19,7 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def byte_slices(column: pa.Array, limit: int | Iterator[int] = 8 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def byte_slices(column: pa.Array, limit: int | Iterator[int] = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Whole texts of an Arrow column as byte buffers of about ``limit`` bytes.
 
     Yields ``(start, stop, data, offsets)``: rows ``start..stop`` of the column,
