@@ -57,3 +57,24 @@ def test_sequential_operator_and_annotation(spark):
         ("flat", 0, 90), ("s", 0, 30), ("s", 1, 30), ("s", 2, 30)]
     marks = [r for r in ann.collect() if r["is_change"]]
     assert sorted(r["ts_index"] for r in marks) == [day(30), day(60)]
+
+
+def test_series_of_any_length_is_scanned():
+    x = np.concatenate([np.tile([1.0, 3.0, 2.0, 2.0], 5_200), np.full(60, 9.0)])
+    found = kernels.sequential_changes(x, threshold=5.0, startup=20)
+    assert found and found[-1][0] == 4 * 5_200 - 1
+
+
+def test_updated_ranks_equal_ranks_from_scratch():
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.integers(0, 6, 80), rng.integers(4, 9, 80)]).astype(float)
+    a, t, expected = 0, 19, []
+    while t < len(x):
+        k, z = kernels.best_split(x[a : t + 1])
+        if z > 3.2:
+            expected.append((a + k - 1, t, z))
+            a += k
+            t = max(t + 1, a + 19)
+        else:
+            t += 1
+    assert kernels.sequential_changes(x) == expected

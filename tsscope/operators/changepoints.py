@@ -30,7 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_THRESHOLD = 3.2  # working default, not calibrated to a false-alarm rate
 DEFAULT_STARTUP = 20
-MAX_SEQUENTIAL_POINTS = 20_000  # about fifty years of days; scoring grows with the square of the length
 
 
 def best_split(series: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -72,10 +71,6 @@ def best_split(series: DataFrame, by: Sequence[str], threshold: float = DEFAULT_
 
 def _changes_frame(pdf: pd.DataFrame, keys: list[str], threshold: float, startup: int) -> pd.DataFrame:
     pdf = pdf.sort_values("ts_index")
-    if len(pdf) > MAX_SEQUENTIAL_POINTS:
-        raise ValueError(
-            f"series of {len(pdf)} points is too long for sequential detection; bucket it more coarsely"
-        )
     days = pdf["ts_index"].to_numpy()
     found = kernels.sequential_changes(pdf["value"].to_numpy(dtype=float), threshold, startup)
     out = pd.DataFrame({k: pd.Series([pdf[k].iloc[0]] * len(found), dtype=object) for k in keys})

@@ -152,8 +152,12 @@ def best_split(x: np.ndarray) -> tuple[int, float]:
     Returns ``(k, z)``: the split after the first k points (2 <= k <= n-2)
     with the largest z, the smallest such k on ties.  Needs n >= 4.
     """
-    n = len(x)
-    r = midranks(x)
+    return best_rank_split(midranks(x))
+
+
+def best_rank_split(r: np.ndarray) -> tuple[int, float]:
+    """:func:`best_split` of a series given by its mid-ranks."""
+    n = len(r)
     s = np.cumsum(r)
     k = np.arange(2, n - 1, dtype=float)
     z = np.abs(s[1 : n - 2] - k * (n + 1) / 2.0) / np.sqrt(k * (n - k) * (n + 1) / 12.0)
@@ -178,15 +182,25 @@ def sequential_changes(
     out: list[tuple[int, int, float]] = []
     a = 0
     t = a + startup - 1
+    ranks = np.empty(n)  # of the points a .. known-1 among themselves
+    known = 0
     while t < n:
-        seg = x[a : t + 1]
-        if len(seg) >= 4:
-            k, z = best_split(seg)
+        if known <= a:
+            ranks[a : t + 1] = midranks(x[a : t + 1])
+            known = t + 1
+        while known <= t:  # a new point moves larger ones up by a rank and equal ones by half
+            larger, equal = x[a:known] > x[known], x[a:known] == x[known]
+            ranks[a:known] += larger + 0.5 * equal
+            ranks[known] = known - a + 1 - np.count_nonzero(larger) - 0.5 * np.count_nonzero(equal)
+            known += 1
+        if t - a >= 3:
+            k, z = best_rank_split(ranks[a : t + 1])
             if z > threshold:
                 split = a + k - 1
                 out.append((split, t, z))
                 a = split + 1
                 t = max(t + 1, a + startup - 1)
+                known = 0
                 continue
         t += 1
     return out

@@ -34,7 +34,7 @@ from tsscope.operators.compare import wasserstein
 from tsscope.operators.incidents import incident_days
 from tsscope.operators.series import build_series, series_base
 from tsscope.sources.catalog import active_variables, load_variables, to_long
-from tsscope.sources.tables import has_column, read_table
+from tsscope.sources.tables import read_table
 
 SOURCE = ["source_id"]
 PROBS = (0.5, 0.75, 0.95, 0.98, 0.99)
@@ -210,7 +210,7 @@ def compare_periods(spark: SparkSession, base: str) -> DataFrame:
     req = read_table(spark, base, "comparisons")
     obs = _obs(spark, base)
     # a request names its variable by catalogue label; any catalogued column that exists can be compared
-    variables = [v for v in load_variables(_catalog(spark, base)) if has_column(obs, v.column_name)]
+    variables = load_variables(_catalog(spark, base), obs)
     long = to_long(obs, variables, ids=("source_id", "ts")).where(finite(F.col("value")))
     j = long.join(req, ["source_id", "label"])
     sides = F.filter(

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsscope.functions.predicates import usable
-from tsscope.sources.tables import has_column, quoted
+from tsscope.sources.tables import quoted
 
 DEFAULT_THRESHOLD = 900.0  # default level for "count at or above"
 DEFAULT_TARGET = 900.0  # default value for "count equal"
-MAX_CATALOGUE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -28,16 +27,13 @@ class Variable:
     enabled: bool
 
 
-def load_variables(catalog: DataFrame) -> list[Variable]:
-    """All catalogue rows, in label order; null threshold and target become 900."""
-    rows = (
-        catalog.select("label", "column_name", "threshold", "target", "enabled")
-        .orderBy("label")
-        .limit(MAX_CATALOGUE_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATALOGUE_ROWS:
-        raise ValueError("variable catalogue is too large to be metadata")
+def load_variables(catalog: DataFrame, observations: DataFrame) -> list[Variable]:
+    """Variables whose column exists in ``observations``, in label order; null threshold and target become 900."""
+    return _collect(catalog.where(F.col("column_name").isin(observations.columns)))
+
+
+def _collect(catalog: DataFrame) -> list[Variable]:
+    rows = catalog.select("label", "column_name", "threshold", "target", "enabled").orderBy("label").collect()
     return [
         Variable(
             r["label"],
@@ -52,14 +48,13 @@ def load_variables(catalog: DataFrame) -> list[Variable]:
 
 def active_variables(catalog: DataFrame, observations: DataFrame) -> list[Variable]:
     """Enabled variables whose column exists in ``observations``."""
-    return [v for v in load_variables(catalog) if v.enabled and has_column(observations, v.column_name)]
+    return [v for v in load_variables(catalog, observations) if v.enabled]
 
 
 def resolve_label(catalog: DataFrame, label: str) -> Variable:
     """Catalogue entry of an exactly matching label."""
-    for v in load_variables(catalog):
-        if v.label == label:
-            return v
+    for v in _collect(catalog.where(F.col("label") == label)):
+        return v
     raise KeyError(f"label {label!r} is not in the variable catalogue")
 
 
@@ -69,8 +64,7 @@ def variable_presence(catalog: DataFrame, observations: DataFrame) -> DataFrame:
     All present columns are counted in one aggregation over ``observations``.
     Returns ``(label, column_name, present, enabled, usable_rows)``.
     """
-    variables = load_variables(catalog)
-    present = sorted({v.column_name for v in variables if has_column(observations, v.column_name)})
+    present = sorted({v.column_name for v in load_variables(catalog, observations)})
     if present:
         counts = observations.agg(
             *[F.count_if(usable(F.col(quoted(c)))).alias(f"_n{i}") for i, c in enumerate(present)]
@@ -109,5 +103,5 @@ def to_long(
         *[F.col(quoted(c)) for c in ids],
         *[F.col(quoted(v.column_name)).cast("double").alias(v.label) for v in variables],
     )
-    long = wide.unpivot(list(ids), [v.label for v in variables], "label", "value")
+    long = wide.unpivot([quoted(c) for c in ids], [quoted(v.label) for v in variables], "label", "value")
     return long.where(usable(F.col("value")))

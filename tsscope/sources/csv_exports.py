@@ -120,7 +120,7 @@ def classify_lines(raw_lines: DataFrame) -> DataFrame:
     j = j.withColumn("_fields", fields)
     # the time is parsed once here and reused by :func:`readings`
     j = j.withColumn("_t", F.col("_fields")[0]).withColumn("_ts", parse_ts(F.col("_t")))
-    var_fields = F.slice(F.col("_fields"), 2, 1_000_000)
+    var_fields = F.slice(F.col("_fields"), 2, F.size("_fields"))
     bad_number = F.exists(var_fields, lambda f: ~number_is_valid(f))
     ts_ok = F.col("_t").isin(*MISSING_TOKENS) | F.col("_ts").isNotNull()
     reason = (
