@@ -87,3 +87,20 @@ def test_no_python_in_native_plans(spark):
     df = spark.createDataFrame([("k", "left", 1.0)], "k string, side string, value double")
     plan = wasserstein(df, ["k"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hot_keys_are_split_by_value(spark):
+    rng = np.random.default_rng(8)
+    values = sorted({float(v) for v in [*rng.lognormal(0, 3, 400), *(-rng.lognormal(0, 3, 400)), *(2.0**k for k in range(-9, 9)), 0.0, 1e300, -1e300, float("inf"), float("-inf")]})
+    df = spark.createDataFrame([("hot", v, i % 3 + 1) for i, v in enumerate(values)], "k string, v double, c long")
+    rows = sorted(running_counts(df, ["k"], "v", ["c"]).collect(), key=lambda r: r["v"])
+    assert [r["cum_c"] for r in rows] == np.cumsum([i % 3 + 1 for i in range(len(values))]).tolist()
+    assert [r["next_value"] for r in rows] == [*values[1:], None]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = running_counts(df, ["k"], "v", ["c"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    window = plan[plan.index("Window [") :]
+    assert "_blk" in window[window.index("hashpartitioning(") :].split("\n")[0]

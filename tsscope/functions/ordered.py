@@ -2,14 +2,12 @@
 
 A window ``partitionBy(key).orderBy(value)`` puts every value of a key in
 one task; if one feed holds a third of all readings, that task holds a third
-of the data.  :func:`running_counts` splits each key's value range into
-blocks with bounded-memory approximate percentiles, runs the window per
-``(key, block)`` and adds block offsets from a small table of block totals,
-which gives the same exact running sums.
+of the data.  :func:`running_counts` splits each key's values into blocks, runs
+the window per ``(key, block)`` and adds block offsets from a small table of
+block totals, which gives the same exact running sums.
 
-The input is read once: the per-key bounds, the windowed rows and the
-block totals all derive from the same aggregated input, so Spark reuses its
-shuffle output instead of recomputing it.
+A value's block is the value rounded to a few binary digits.  It depends on
+nothing else, so retried tasks and other partitionings give the same blocks.
 """
 
 from __future__ import annotations
@@ -19,13 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCKS = 64
-BOUNDS_ACCURACY = 1000  # block bounds only need to split keys roughly evenly
+DEFAULT_BLOCKS = 64  # per doubling of the value
+_LARGE = 1e280  # values beyond share a block on either side
 
 
-def _block_of(value: Column, bounds: Column) -> Column:
-    """Number of block bounds strictly below the value (0..len(bounds))."""
-    return F.size(F.filter(bounds, lambda b: b < value))
+def _block_of(value: Column, blocks: int) -> Column:
+    """The value rounded to ``log2(blocks) + 1`` significant binary digits, which keeps the order of values.
+
+    Adding and subtracting a large multiple of the value drops its last digits.
+    """
+    v = value.cast("double")
+    multiple = v * F.lit(float(2 ** (52 - (blocks - 1).bit_length()) + 1))
+    return F.when(F.abs(v) < _LARGE, multiple - (multiple - v)).otherwise(F.signum(v) * F.lit(2 * _LARGE))
 
 
 def running_counts(
@@ -43,24 +46,11 @@ def running_counts(
     ``total_<c>`` (the key's total), and, with ``with_next``, ``next_value``,
     the next larger value of the same key (null for the largest).
 
-    Every key is split into ``blocks`` value ranges whose bounds come from
-    the same aggregated input, so the input is read once.
+    Every doubling of the value is split into ``blocks`` ranges, rounded up to a
+    power of two; 1 leaves each key whole.
     """
     keys = list(keys)
-    if blocks > 1:
-        splits = [i / blocks for i in range(1, blocks)]
-        # The bounds read the counts too (a key always has a positive total), so
-        # the bounds and the windowed rows share one aggregated input.
-        bounds = counted.groupBy(*keys).agg(
-            F.percentile_approx(F.col(value), splits, BOUNDS_ACCURACY).alias("_bounds"),
-            F.sum(count_cols[0]).alias("_n"),
-        )
-        with_block = counted.join(bounds, keys).withColumn(
-            "_blk",
-            F.when(F.col("_n") > 0, _block_of(F.col(value), F.col("_bounds"))).otherwise(F.lit(0)),
-        ).drop("_bounds", "_n")
-    else:
-        with_block = counted.withColumn("_blk", F.lit(0))
+    with_block = counted.withColumn("_blk", _block_of(F.col(value), blocks) if blocks > 1 else F.lit(0.0))
 
     in_block = Window.partitionBy(*keys, "_blk").orderBy(value)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
