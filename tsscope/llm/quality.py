@@ -131,8 +131,11 @@ def train_quality(docs: DataFrame, doc_id: str, text: str, label: str, sample: i
     any rows the network stays untrained.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull() & (F.octet_length(text) <= sample_bytes // 16))
-    rows = labelled.select(
-        F.xxhash64(doc_id).alias("h"), F.col(text).cast("binary").alias("t"), F.col(label).cast("float").alias("y")
+    order = F.xxhash64(doc_id)
+    # the hashes alone settle the sample, so only its texts are moved
+    last = labelled.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    rows = labelled.where(order <= F.lit(last)).select(
+        order.alias("h"), F.col(text).cast("binary").alias("t"), F.col(label).cast("float").alias("y")
     ).orderBy("h").limit(sample).toPandas()
     rows = rows[rows["t"].map(len).cumsum() <= sample_bytes]
     net = ByteConvNet()
