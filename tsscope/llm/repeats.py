@@ -9,8 +9,10 @@ hash at the same place, the anchor.  Equal strings have equal anchors.
 1. Runs whose ``CORE`` bytes from the anchor on are unique leave.
 2. Runs that agree with another one in everything their strings cover repeat as
    a whole.
-3. The few others, at the edges of repeated passages, are ranked position by
-   position over the full length.
+3. The others, at the edges of repeated passages, are split into blocks of
+   ``BLOCK`` positions, which are told apart in the same way.
+4. What is left, a block or two at each edge, is ranked position by position
+   over the full length.
 """
 
 from __future__ import annotations
@@ -29,9 +31,10 @@ from tsscope.plans.workspace import job_dir, write_table
 LENGTH = 200
 REACH = 100
 CORE = LENGTH - REACH + 1
+BLOCK = 8
 _GRAM = 8
-#: Bits of the filter of repeated cores: 32 MB, whatever the corpus; false hits only cost time.
-_FILTER_BITS = 28
+#: The filter of repeated cores has 16 to 32 bits for each, but never more than 32 MB; false hits only cost time.
+_MOST_FILTER_BITS = 28
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -51,11 +54,11 @@ class Hashes:
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, first position, length, core and extent hash of every run of positions in a buffer."""
+    """Text, first position, length, core hash, extent hash and distance to the anchor of every run of positions in a buffer."""
     usable = np.diff(offsets) >= LENGTH
     if not usable.any():
         none = np.zeros(0, np.int64)
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, none.view(np.uint64), none.view(np.uint64), none
     hashes, places = Hashes(data), np.arange(len(data) - _GRAM + 1)
     least = (hashes.of(places, places + _GRAM) & ~np.uint64(0xFFFFFFFF)) | places.astype(np.uint64)
     width = 1
@@ -77,7 +80,26 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.flatnonzero(inside & after)
     at = anchor[first]
     extent = hashes.of(first, last + LENGTH) + (at - first).astype(np.uint64) * np.uint64(_BASE) + (last - first).astype(np.uint64)
-    return np.searchsorted(offsets, first, side="right") - 1, first, last - first + 1, hashes.of(at, at + CORE), extent
+    return np.searchsorted(offsets, first, side="right") - 1, first, last - first + 1, hashes.of(at, at + CORE), extent, at - first
+
+
+def blocks(data: np.ndarray, first: np.ndarray, count: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First position, length, core and extent hash of the blocks of some runs of a text, and where each block's
+    positions start in the last array, the hashes of all positions.
+
+    Blocks are counted from the anchor, so equal strings lie at equal places of their blocks.
+    """
+    hashes = Hashes(data)
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(first, count) + place
+    number = (np.repeat(lead, count) - place) // BLOCK
+    new = (place == 0) | (np.diff(number, prepend=-1) != 0)
+    begin = np.flatnonzero(new)
+    size = np.diff(np.append(begin, len(at)))
+    start, top = at[begin], np.repeat(first + lead, count)[begin] - BLOCK * number[begin]
+    core = hashes.of(top, top - BLOCK + 1 + LENGTH)  # in the string of every position that the block can have
+    extent = hashes.of(start, start + size - 1 + LENGTH) + (top - start).astype(np.uint64) * np.uint64(_BASE) + size.astype(np.uint64)
+    return start, size, core, extent, begin, hashes.of(at, at + LENGTH)
 
 
 def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -110,10 +132,11 @@ def remove_repeats(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
             for _, _, data, offsets in _pieces(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([pa.array(runs(data, offsets)[3].view(np.int64))], names=["core"])
 
-    repeated = texts.mapInArrow(cores, "core long").groupBy("core").count().where("count > 1")
-    word, bit = f"shiftrightunsigned(core, {64 - _FILTER_BITS + 6})", f"cast(shiftrightunsigned(core, {64 - _FILTER_BITS}) & 63 as int)"
+    repeated = write_table(texts.mapInArrow(cores, "core long").groupBy("core").count().where("count > 1").select("core"), job_dir(spark, "repeat-cores"))
+    filter_bits = min(_MOST_FILTER_BITS, max(6, (16 * repeated.count()).bit_length()))
+    word, bit = f"shiftrightunsigned(core, {64 - filter_bits + 6})", f"cast(shiftrightunsigned(core, {64 - filter_bits}) & 63 as int)"
     words = repeated.groupBy(F.expr(word).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("bits")).toPandas()
-    table = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
+    table = np.zeros(1 << (filter_bits - 6), np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     table = spark.sparkContext.broadcast(table.view(np.uint64))
 
@@ -121,39 +144,50 @@ def remove_repeats(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         for batch in batches:
             numbers = batch.column(0).to_numpy()
             for own, place, data, offsets in _pieces(batch.column(1)):
-                owner, first, count, core, extent = runs(data, offsets)
-                at = core >> np.uint64(64 - _FILTER_BITS)
+                owner, first, count, core, extent, lead = runs(data, offsets)
+                at = core >> np.uint64(64 - filter_bits)
                 hit = (table.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
                 owner, first, count = owner[hit], first[hit], count[hit]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(numbers[own[owner]]), pa.array(first - offsets[owner] + place[owner]), pa.array(count),
-                    pa.array(core[hit].view(np.int64)), pa.array(extent[hit].view(np.int64)),
-                ], names=["_row", "first", "n", "core", "extent"])
+                    pa.array(core[hit].view(np.int64)), pa.array(extent[hit].view(np.int64)), pa.array(lead[hit]),
+                ], names=["_row", "first", "n", "core", "extent", "lead"])
 
-    found = write_table(texts.mapInArrow(candidates, "_row long, first long, n long, core long, extent long"), job_dir(spark, "repeat-runs"))
+    found = write_table(texts.mapInArrow(candidates, "_row long, first long, n long, core long, extent long, lead long"), job_dir(spark, "repeat-runs"))
     classes = write_table(
-        found.groupBy("core", "extent").agg(F.count("*").alias("copies"), F.min(F.struct("_row", "first", "n")).alias("one")), job_dir(spark, "repeat-classes")
-    )
-    whole = found.join(classes.where("copies > 1").select("core", "extent"), ["core", "extent"], "left_semi").select(
-        "_row", F.col("first").alias("start"), (F.col("first") + F.col("n") - 1 + LENGTH).alias("end")
+        found.groupBy("core", "extent").agg(F.count("*").alias("copies"), F.min(F.struct("_row", "first", "n", "lead")).alias("one")), job_dir(spark, "repeat-classes")
     )
+    span = ["_row", F.col("first").alias("start"), (F.col("first") + F.col("n") - 1 + LENGTH).alias("end")]
+    whole = found.join(classes.where("copies > 1").select("core", "extent"), ["core", "extent"], "left_semi").select(*span)
     several = classes.groupBy("core").count().where("count > 1").select("core")
-    edges = classes.join(several, "core", "left_semi").groupBy("one._row").agg(F.collect_list(F.struct("one.first", "one.n")).alias("runs"))
+    # written, so that their size is known and texts are shuffled only if it is large
+    edges = write_table(
+        classes.join(several, "core", "left_semi").groupBy("one._row").agg(F.collect_list(F.struct("one.first", "one.n", "one.lead")).alias("runs")), job_dir(spark, "repeat-edges")
+    )
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, value, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                first = parts.values.field("first").to_numpy()
-                count = parts.values.field("n").to_numpy()
-                data = np.frombuffer(value.as_buffer(), np.uint8)
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                found = Hashes(data).of(at, at + LENGTH)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number)), pa.array(at), pa.array(found.view(np.int64))], names=["_row", "start", "hash"])
+                fields = [parts.values.field(f).to_numpy() for f in ("first", "n", "lead")]
+                first, count, core, extent, begin, hashes = blocks(np.frombuffer(value.as_buffer(), np.uint8), *fields)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(first), number)), pa.array(first), pa.array(count), pa.array(core.view(np.int64)), pa.array(extent.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(begin, len(hashes)), pa.int32()), pa.array(hashes.view(np.int64))),
+                ], names=["_row", "first", "n", "core", "extent", "hashes"])
 
-    single = write_table(texts.join(edges, "_row").mapInArrow(positions, "_row long, start long, hash long"), job_dir(spark, "repeat-positions"))
+    parts = write_table(
+        texts.join(edges, "_row").mapInArrow(split, "_row long, first long, n long, core long, extent long, hashes array<long>"), job_dir(spark, "repeat-blocks")
+    )
+    kinds = write_table(parts.groupBy("core", "extent").agg(F.count("*").alias("copies")).where("copies > 1"), job_dir(spark, "repeat-block-classes"))
+    within = parts.join(kinds.select("core", "extent"), ["core", "extent"], "left_semi").select(*span)
+    mixed = write_table(
+        parts.groupBy("core").agg(F.min("extent").alias("least"), F.max("extent").alias("most")).where("least < most").select("core"), job_dir(spark, "repeat-block-edges")
+    )
+    single = parts.join(mixed, "core", "left_semi").select("_row", "first", F.posexplode("hashes").alias("i", "hash"))
+    single = write_table(single.select("_row", (F.col("first") + F.col("i")).alias("start"), "hash"), job_dir(spark, "repeat-positions"))
     again = single.groupBy("hash").count().where("count > 1").select("hash")
-    spans = whole.unionByName(single.join(again, "hash", "left_semi").select("_row", "start", (F.col("start") + LENGTH).alias("end")))
-    by_row = spans.groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    spans = whole.unionByName(within).unionByName(single.join(again, "hash", "left_semi").select("_row", "start", (F.col("start") + LENGTH).alias("end")))
+    by_row = write_table(spans.groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("_spans")), job_dir(spark, "repeat-spans"))
 
     width = len(keep)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema)
