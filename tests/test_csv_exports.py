@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tsscope.plans import ingest_jobs
+from tsscope.plans.ingest_jobs import daily_means_of_lines
+from tsscope.sources.csv_exports import RAW_LINES_SCHEMA
 
 TS_RE = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?)?$")
 NUM_RE = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -135,3 +137,16 @@ def test_text_days(spark, odd):
             except ValueError:
                 day = None
         assert got[(r["file_name"], r["line_no"])] == (text, day)
+
+
+def test_daily_means_of_lines_with_text_times(spark):
+    # made up for the test, the broken fields too
+    lines = {
+        "a": ["TS,TABLE1.SCORE_VAR2,TABLE1.SCORE_VAR1", "2024-1-5,bad,1", '"2024-01-05 99:00:00",2, 3 ', "2024-01-05,2,NaN", "2024-01-05,2",
+              "2024-02-30,2,9", "junk,2,9", "2024-01-06,2,Inf", "2024-01-06,2,-Inf", ""],
+        "b": ["TS,TABLE1.SCORE_VAR2", "2024-01-05,1"],
+        "c": ["WHEN,TABLE1.SCORE_VAR1", "2024-01-05,1"],
+    }
+    rows = [(f, i + 1, line, None) for f, all_lines in lines.items() for i, line in enumerate(all_lines)]
+    found = daily_means_of_lines(spark.createDataFrame(rows, RAW_LINES_SCHEMA)).collect()
+    assert [(r.file_name, str(r.ts_index), r.n, r.value) for r in found] == [("a", "2024-01-05", 2, 2.0)]

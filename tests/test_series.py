@@ -128,3 +128,11 @@ def test_view_range_keeps_bucket_values(obs):
     full = build_series(obs, "TS", V1, freq="week")
     cut = view_range(full, "2024-02", "2024-05")
     assert _series(cut) == [("2024-02", 300.0)]
+
+
+def test_text_times_give_days_and_drop_what_is_no_date(spark):
+    # made up for the test, the broken times too
+    rows = [("2024-1-5", 1.0), ("2024-01-05 25:61:00", 3.0), ("2024-02-30", 5.0), ("2024", 7.0), ("junk", 9.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "t string, v double")
+    assert [tuple(r) for r in build_series(df, "t", "v", freq="day").collect()] == [(dt.date(2024, 1, 5), 2.0)]
+    assert [tuple(r) for r in build_series(df, "t", "v", freq="month").collect()] == [("2024-01", 2.0)]

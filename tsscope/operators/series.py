@@ -15,8 +15,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tsscope.functions.buckets import FREQUENCIES, bucket
+from tsscope.functions.buckets import FREQUENCIES, bucket, day_from_text
 from tsscope.functions.predicates import not_nan, usable
 from tsscope.functions.quantiles import DEFAULT_PROBS, exact_quantiles, quantile_label
 from tsscope.sources.catalog import DEFAULT_TARGET, DEFAULT_THRESHOLD
@@ -55,13 +56,16 @@ def series_base(
     """Unaggregated series: one row per input row with a key and a kept value.
 
     ``keep`` decides which values enter (default: not null and not NaN).
-    ``extra`` columns are carried along unchanged.
+    ``extra`` columns are carried along unchanged.  Text times are bucketed by
+    the date they start with; text without a real date is dropped.
     """
     if freq not in FREQUENCIES:
         raise ValueError(f"unknown frequency {freq!r}; expected one of {FREQUENCIES}")
     src = bounded(df, time_col, start, end)
     t = F.col(quoted(time_col))
     v = F.col(quoted(value_col))
+    if isinstance(df.schema[time_col].dataType, StringType) and freq not in ("point", "exact"):
+        t = day_from_text(t)
     src = src.where(t.isNotNull() & keep(v))
     return src.select(
         *[F.col(quoted(b)) for b in by],

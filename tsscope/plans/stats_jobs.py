@@ -32,7 +32,7 @@ from tsscope.operators.anomalies import (
 from tsscope.operators.changepoints import annotate, best_split, change_points, segment_summary
 from tsscope.operators.compare import wasserstein
 from tsscope.operators.incidents import incident_days
-from tsscope.operators.series import build_series, series_base
+from tsscope.operators.series import bounded, build_series, series_base
 from tsscope.sources.catalog import active_variables, load_variables, to_long
 from tsscope.sources.tables import read_table
 
@@ -81,17 +81,17 @@ def reading_outliers(spark: SparkSession, base: str) -> DataFrame:
 def top_anomalous_sources(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The ten sources with the most score_var2 outliers (k = 3), with their sample sizes.
 
-    Ties on the count are broken by the smaller source id.  The ranking
-    window runs over one row per source.
+    Ties on the count are broken by the smaller source id.  Only the rows
+    returned are numbered.
     """
     sample = _finite_sample(_obs(spark, base), "score_var2").select("source_id", F.col("score_var2").alias("value"))
     flagged = flag_outliers(sample, SOURCE, "value", FENCE_K)
     per_source = flagged.groupBy("source_id").agg(
         F.count_if(F.col("is_anomaly")).alias("n_anomalies"), F.count(F.lit(1)).alias("n_values")
     )
-    order = Window.orderBy(F.col("n_anomalies").desc(), F.col("source_id").asc())
-    ranked = per_source.select(F.row_number().over(order).cast("int").alias("rank"), "*")
-    return ranked.where(F.col("rank") <= top).orderBy("rank")
+    order = [F.col("n_anomalies").desc(), F.col("source_id").asc()]
+    first = per_source.orderBy(*order).limit(top)
+    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*").orderBy("rank")
 
 
 def quantile_band_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -158,10 +158,10 @@ def approx_iqr_fences(spark: SparkSession, base: str) -> DataFrame:
     """Per source: approximate quartiles of finite score_var2, fences (k = 3) and exact outlier count."""
     sample = _finite_sample(_obs(spark, base), "score_var2").select("source_id", F.col("score_var2").alias("value"))
     fences = iqr_fences(sample, SOURCE, "value", FENCE_K, approx_error=APPROX_RANK_ERROR)
-    counted = sample.join(fences.select("source_id", "lower", "upper"), SOURCE).groupBy("source_id").agg(
+    # grouped by the joined fences, so the count always belongs to the fences returned beside it
+    return sample.join(fences, SOURCE).groupBy("source_id", "n", "q1", "q3", "lower", "upper").agg(
         F.count_if(outside(F.col("value"), F.col("lower"), F.col("upper"))).alias("n_anomalies")
     )
-    return fences.join(counted, SOURCE).select("source_id", "n", "q1", "q3", "lower", "upper", "n_anomalies")
 
 
 # ------------------------------------------------------------ distances
@@ -170,9 +170,9 @@ def approx_iqr_fences(spark: SparkSession, base: str) -> DataFrame:
 def yearly_distance(spark: SparkSession, base: str) -> DataFrame:
     """1-Wasserstein distance between each source's finite score_var1 values of 2023 and of 2024."""
     obs = _finite_sample(_obs(spark, base), "score_var1")
-    year = F.year(F.col("ts"))
-    sides = obs.where(year.isin(2023, 2024)).select(
-        "source_id", F.when(year == 2023, F.lit("left")).otherwise(F.lit("right")).alias("side"),
+    second = F.lit("2024-01-01").cast(obs.schema["ts"].dataType)
+    sides = bounded(obs, "ts", "2023-01-01", "2025-01-01").select(
+        "source_id", F.when(F.col("ts") < second, F.lit("left")).otherwise(F.lit("right")).alias("side"),
         F.col("score_var1").alias("value"),
     )
     return wasserstein(sides, SOURCE)

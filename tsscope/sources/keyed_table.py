@@ -56,7 +56,9 @@ class KeyedTable:
         """
         try:
             rows = self.spark.read.parquet(self.commits_path).select("version", "write_id", "kind").collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no log yet, or no row in it yet
+                raise
             return {}
         out: dict[int, tuple[str, str]] = {}
         for r in rows:

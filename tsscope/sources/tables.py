@@ -9,9 +9,10 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``; columns are pruned by the plan."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read ``<base>/<name>.parquet``, with a declared schema if given; columns are pruned by the plan."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def quoted(name: str) -> str:
