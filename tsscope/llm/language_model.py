@@ -1,6 +1,6 @@
 """Scores texts with a context-mixing language model and a word-frequency baseline.
 
-Both are learned from the corpus.  Every task learns the byte model on its own
+Both are learned from the corpus.  Every task learns the text model on its own
 documents and sends its counts in slices; counts of a slice are summed by
 streaming tasks, and only the finished tables, whose size is fixed, reach the
 driver.  Word counts are exact: frequent words travel in a bounded table, all
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,64 +20,79 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsscope.llm.context_mixing import END, SLOTS, START, ContextMixer, block_sizes
-from tsscope.llm.texts import LOWER_ASCII, byte_slices
+from tsscope.llm.text_model import END, GAPS, RARE, TextModel, tokens
 from tsscope.plans.workspace import job_dir, write_table
 
-_LOWER = np.frombuffer(LOWER_ASCII, np.uint8)
-_SLICE = 1 << 18  # slots
-#: Words that make up this share of all tokens or more are looked up in the tasks: at most 250,000.
-FREQUENT = 4e-6
+_SLICE = 1 << 19  # counts
+_BLOCK = 1 << 20  # bytes
+#: Words that make up this share of all tokens or more are known to every task: at most 1,000,000.
+FREQUENT = 1e-6
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit(bytearray(START)), F.coalesce(text, F.lit("")).cast("binary"), F.lit(bytearray(END)))
+def _blocks(column: pa.Array) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Tokens of whole texts, about ``_BLOCK`` bytes at a time, and how many each text has."""
+    found, sizes, room = [], [], _BLOCK
+    for value in column:
+        text = value.as_py()
+        own = tokens(text)
+        found += own
+        sizes.append(len(own))
+        room -= len(text or b"")
+        if room <= 0:
+            yield found, sizes
+            found, sizes, room = [], [], _BLOCK
+    if sizes:
+        yield found, sizes
 
 
-def train_mixer(docs: DataFrame, text: str) -> ContextMixer:
-    """The byte model learned from all texts; weights are averaged by the bytes each task has seen."""
+def train_model(docs: DataFrame, text: str, untrained: TextModel) -> TextModel:
+    """The model learned from all texts; weights are averaged by the tokens each task has seen."""
+    shared = docs.sparkSession.sparkContext.broadcast(untrained)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, sizes, seen = ContextMixer(), block_sizes(), 0
+        model, seen = None, 0
         for batch in batches:
-            for _, _, data, _ in byte_slices(batch.column(0), sizes):
-                model.learn(_LOWER[data])
-                seen += len(data)
-        if seen:
+            for found, _ in _blocks(batch.column(0)):
+                model = model or shared.value.started()
+                model.learn(found)
+                seen += len(found)
+        if model:
             part = TaskContext.get().partitionId()
-            slices = [model.counts[i : i + 2 * _SLICE] for i in range(0, 2 * SLOTS, 2 * _SLICE)]
-            small = np.concatenate([[1], model.weights.ravel(), model.observed.ravel()]) * seen
-            for number, values in enumerate([*slices, small.astype(np.float64)]):
-                yield pa.RecordBatch.from_pydict({"slice": [number], "part": [part], "counts": [values.astype(np.float64 if number == len(slices) else np.float32).tobytes()]}, schema=arrow)
+            small = np.concatenate([[1], *(a.ravel() for m in model.parts for a in (m.weights, m.observed))]) * seen
+            slices = (m.counts[i : i + _SLICE] for m in model.parts for i in range(0, len(m.counts), _SLICE))
+            for number, values in enumerate(chain([small], slices)):
+                yield pa.RecordBatch.from_pydict({"slice": [number], "part": [part], "counts": [values.tobytes()]}, schema=arrow)
 
     arrow = pa.schema([("slice", pa.int32()), ("part", pa.int32()), ("counts", pa.binary())])
-    last = -(-SLOTS // _SLICE)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, values in zip(batch.column(0).to_pylist(), batch.column(2)):
-                new = np.frombuffer(values.as_buffer(), np.float64 if number == last else np.float32)
+                new = np.frombuffer(values.as_buffer(), np.float32 if number else np.float64)
                 sums[number] = sums[number] + new if number in sums else new
         for number, total in sums.items():
             yield pa.RecordBatch.from_pydict({"slice": [number], "part": [0], "counts": [total.tobytes()]}, schema=arrow)
 
     schema = "slice int, part int, counts binary"
-    counted = docs.select(_framed(F.col(text))).mapInArrow(learn, schema)
+    counted = docs.select(F.col(text).cast("binary")).mapInArrow(learn, schema)
     few = counted.repartition(F.col("slice"), F.col("part") % 16).mapInArrow(add, schema)  # two levels: no task reads all parts
     sums = {r["slice"]: r["counts"] for r in few.repartition("slice").mapInArrow(add, schema).collect()}
-    model = ContextMixer()
+    model = untrained.started()
     if sums:
-        small = np.frombuffer(sums.pop(last))
-        small = small[1:] / small[0]
-        model.counts = np.frombuffer(b"".join(sums[i] for i in range(last)), np.float32)
-        model.weights = small[: model.weights.size].reshape(model.weights.shape).astype(np.float32)
-        model.observed = small[model.weights.size :].reshape(model.observed.shape)
-    return model.freeze()
+        small = np.frombuffer(sums.pop(0))
+        small, counts = small[1:] / small[0], np.frombuffer(b"".join(sums[i] for i in sorted(sums)), np.float32)
+        for m in model.parts:
+            m.weights, small = small[: m.weights.size].reshape(m.weights.shape), small[m.weights.size :]
+            m.observed, small = small[: m.observed.size].reshape(m.observed.shape), small[m.observed.size :]
+            m.counts, counts = counts[: len(m.counts)], counts[len(m.counts) :]
+    for m in model.parts:
+        m.freeze()
+    return model
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
-    """``(word, n)`` over all texts, words as bytes with A-Z in lower case."""
+    """``(word, n)`` over the tokens of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -88,7 +104,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
         for batch in batches:
             for value in batch.column(0):
-                counts.update((value.as_py() or b"").translate(LOWER_ASCII).split())
+                counts.update(tokens(value.as_py()))
                 if len(counts) > 300_000:
                     yield flushed()
         yield flushed()
@@ -99,7 +115,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 def score_texts(docs: DataFrame, text: str, learn_from: Column, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of every row and how likely its text is, in log10.
 
-    ``score`` is the byte model's probability of the text with A-Z in lower
+    ``score`` is the text model's probability of the text with A-Z in lower
     case.  ``base_score`` adds up word probabilities ``(c + 1) / (N + V + 1)``
     over ``n_tokens`` tokens, the words and one end: ``c`` counts a token in the
     rows where ``learn_from`` holds, ``N`` (``train_tokens``) all, ``V`` the
@@ -108,40 +124,48 @@ def score_texts(docs: DataFrame, text: str, learn_from: Column, keep: list[str])
     """
     spark = docs.sparkSession
     training = docs.where(learn_from)
-    mixer = spark.sparkContext.broadcast(train_mixer(training, text))
     words = write_table(count_words(training, text), job_dir(spark, "word-counts"))
-    ends = training.count()
-    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, different = total + ends, different + bool(ends)
-    frequent = words.where(F.col("n") >= FREQUENT * total).toPandas()
-    known = spark.sparkContext.broadcast({bytes(w): math.log10(n + 1) for w, n in zip(frequent["word"], frequent["n"])})
-
-    rows = docs.select(*keep, F.monotonically_increasing_id().alias("_row"), _framed(F.col(text)).alias("_text"))
+    word = ~F.col("word").isin(*[F.lit(bytearray(g)) for g in GAPS])
+    counted = words.agg(*[F.coalesce(x, F.lit(0)) for x in (
+        F.sum("n"), F.sum(F.when(word, F.col("n"))), F.count(F.when(word, 1)), F.sum(F.when(F.col("word") == F.lit(bytearray(END)), F.col("n"))),
+    )])
+    everything, total, different, ends = counted.first()
+    frequent = words.where((F.col("n") >= max(2, FREQUENT * everything)) & (F.col("word") != F.lit(bytearray(END)))).toPandas()
+    frequent = frequent.assign(word=frequent["word"].map(bytes)).sort_values("word")
+    often = frequent["n"].to_numpy(np.int64)
+    untrained = TextModel(frequent["word"].tolist(), often, ends, everything - ends - int(often.sum()))
+    model = spark.sparkContext.broadcast(train_model(training, text, untrained))
+    # of each numbered token: whether it is a word, whether it is known, and its part of the base score
+    is_word = np.array([True, False, *(w not in GAPS for w in frequent["word"])])
+    times = np.concatenate([[ends, 0], often])
+    is_known, likely = is_word & (times > 0), np.where(is_word, np.log10(times + 1), 0)
+
+    rows = docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.col(text).cast("binary").alias("_text"))
     kept = rows.select(*keep).schema
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    width, frame = len(keep), (len(START), -len(END))
+    width = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely, model = known.value, mixer.value
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for start, stop, data, offsets in byte_slices(batch.column(width + 1), 4 << 20):
-                scores[start:stop] = model.score(_LOWER[data], offsets)
             numbers = batch.column(width).to_pylist()
             own, rare_row, rare_word, rare_n = [], [], [], []
-            for number, value in zip(numbers, batch.column(width + 1)):
-                tokens = value.as_py()[frame[0] : frame[1]].translate(LOWER_ASCII).split()
-                found = list(map(likely.get, tokens))
-                rare = Counter(w for w, x in zip(tokens, found) if x is None)
-                own.append((len(tokens) + 1, len(tokens) - rare.total() + bool(ends), math.log10(ends + 1) + sum(x for x in found if x is not None)))
-                rare_row += [number] * len(rare)
-                rare_word += rare
-                rare_n += rare.values()
-            n, sure, base = zip(*own) if own else ((), (), ())
+            for found, sizes in _blocks(batch.column(width + 1)):
+                ids, rare = model.value.numbered(found)
+                starts = np.cumsum([0, *sizes[:-1]])
+                add = [np.add.reduceat(x, starts) for x in (is_word[ids].astype(int), is_known[ids].astype(int), likely[ids], model.value.score(ids, rare))]
+                at = np.cumsum(np.concatenate([[0], np.add.reduceat((ids == RARE).astype(int), starts)]))
+                for i, number in enumerate(numbers[len(own) : len(own) + len(sizes)]):
+                    # a gap can be too seldom to have a number
+                    words_of = Counter(w for w in rare[at[i] : at[i + 1]] if w not in GAPS)
+                    own.append((int(add[0][i]) + words_of.total(), int(add[1][i]), float(add[2][i]), float(add[3][i])))
+                    rare_row += [number] * len(words_of)
+                    rare_word += words_of
+                    rare_n += words_of.values()
+            n, sure, base, scores = zip(*own) if own else ((), (), (), ())
             # a text's own row carries a word that cannot occur, so it joins nothing
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[:width], batch.column(width), pa.array([b" %d" % x for x in numbers], pa.binary()),
-                pa.array(n, pa.int64()), pa.array(sure, pa.int64()), pa.array(base, pa.float64()), pa.array(scores),
+                pa.array(n, pa.int64()), pa.array(sure, pa.int64()), pa.array(base, pa.float64()), pa.array(scores, pa.float64()),
             ], names=names)
             for i in range(0, len(rare_row), 100_000):
                 part = slice(i, i + 100_000)
