@@ -54,7 +54,7 @@ def binary_code(frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ContextMixer:
-    """Predicts symbols of one code; ``freeze`` ends learning and turns counts into predictions."""
+    """Predicts symbols of one code: a ``started`` copy learns, a ``finished`` one scores."""
 
     def __init__(self, frequency: np.ndarray, slot_bits: tuple[int, ...]):
         self.steps, self.odds = binary_code(frequency)
@@ -76,11 +76,18 @@ class ContextMixer:
         new.counts = np.zeros(2 * self.starts[-1], np.float32)
         return new
 
-    def freeze(self) -> ContextMixer:
-        zeros, ones = self.counts[::2], self.counts[1::2]
-        self.stretch, self.seen = self._stretched(zeros, ones), self._amount(zeros + ones)
-        self.counts = self.curvature = None
-        return self
+    def finished(self, weights: np.ndarray, observed: np.ndarray, stretch: np.ndarray, seen: np.ndarray) -> ContextMixer:
+        """A copy that predicts with what was learned elsewhere; the last two come from ``predictions``."""
+        new = copy.copy(self)
+        new.weights, new.observed, new.stretch, new.seen = weights.reshape(self.weights.shape), observed.reshape(self.observed.shape), stretch, seen
+        new.counts = new.curvature = None
+        return new
+
+    @classmethod
+    def predictions(cls, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of a 1 at every slot, in half precision, and how much it has seen."""
+        zeros, ones = counts[::2], counts[1::2]
+        return cls._stretched(zeros, ones).astype(np.float16), cls._amount(zeros + ones)
 
     @staticmethod
     def _stretched(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tsscope.llm.context_mixing import ContextMixer
 from tsscope.llm.text_model import END, GAPS, RARE, TextModel, tokens
 from tsscope.plans.workspace import job_dir, write_table
 
@@ -53,7 +54,7 @@ def train_model(docs: DataFrame, text: str, untrained: TextModel) -> TextModel:
         model, seen = None, 0
         for batch in batches:
             for found, _ in _blocks(batch.column(0)):
-                model = model or shared.value.started()
+                model = model or shared.value.with_parts(*(m.started() for m in shared.value.parts))
                 model.learn(found)
                 seen += len(found)
         if model:
@@ -74,21 +75,31 @@ def train_model(docs: DataFrame, text: str, untrained: TextModel) -> TextModel:
         for number, total in sums.items():
             yield pa.RecordBatch.from_pydict({"slice": [number], "part": [0], "counts": [total.tobytes()]}, schema=arrow)
 
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in add(batches):
+            if batch.column(0)[0].as_py():
+                stretch, seen = ContextMixer.predictions(np.frombuffer(batch.column(2)[0].as_buffer(), np.float32))
+                batch = batch.set_column(2, "counts", pa.array([stretch.tobytes() + seen.tobytes()], pa.binary()))
+            yield batch
+
     schema = "slice int, part int, counts binary"
     counted = docs.select(F.col(text).cast("binary")).mapInArrow(learn, schema)
     few = counted.repartition(F.col("slice"), F.col("part") % 16).mapInArrow(add, schema)  # two levels: no task reads all parts
-    sums = {r["slice"]: r["counts"] for r in few.repartition("slice").mapInArrow(add, schema).collect()}
-    model = untrained.started()
-    if sums:
-        small = np.frombuffer(sums.pop(0))
-        small, counts = small[1:] / small[0], np.frombuffer(b"".join(sums[i] for i in sorted(sums)), np.float32)
-        for m in model.parts:
-            m.weights, small = small[: m.weights.size].reshape(m.weights.shape), small[m.weights.size :]
-            m.observed, small = small[: m.observed.size].reshape(m.observed.shape), small[m.observed.size :]
-            m.counts, counts = counts[: len(m.counts)], counts[len(m.counts) :]
-    for m in model.parts:
-        m.freeze()
-    return model
+    sums = {r["slice"]: r["counts"] for r in few.repartition("slice").mapInArrow(finish, schema).collect()}
+    if not sums:  # nothing to learn from
+        sums = {0: np.concatenate([[1], *(a.ravel() for m in untrained.parts for a in (m.weights, m.observed))]).tobytes()}
+        sums[1] = bytes(3 * sum(int(m.starts[-1]) for m in untrained.parts))
+    small = np.frombuffer(sums.pop(0))
+    small = small[1:] / small[0]
+    slots = [np.frombuffer(sums.pop(i), np.uint8) for i in sorted(sums)]
+    stretch = np.concatenate([x[: len(x) // 3 * 2].view(np.float16) for x in slots])
+    seen = np.concatenate([x[len(x) // 3 * 2 :] for x in slots])
+    done, slot = [], 0
+    for m in untrained.parts:
+        weights, observed, small = np.split(small, [m.weights.size, m.weights.size + m.observed.size])
+        part = slice(slot, slot := slot + int(m.starts[-1]))
+        done.append(m.finished(weights, observed, stretch[part], seen[part]))
+    return untrained.with_parts(*done)
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:

@@ -66,15 +66,16 @@ class TextModel:
         self.common = np.zeros(len(vocabulary) + 2, bool)
         self.common[2 + np.argsort(-frequency, kind="stable")[:_COMMON]] = True
         self.common[[2 + i for i, w in enumerate(vocabulary) if w in GAPS]] = False
+        self.vocabulary = vocabulary
+        self.spelled = np.arange(len(vocabulary) + 2) <= RARE  # tokens whose letters were learned
         letters = np.zeros(256)
         letters[_STOP] = len(vocabulary)
         np.add.at(letters, np.frombuffer(b"".join(vocabulary), np.uint8), 1)
         self.bytes = ContextMixer(letters, _BYTE_SLOTS)
 
-    def started(self) -> TextModel:
-        """A copy that can learn."""
+    def with_parts(self, words: ContextMixer, letters: ContextMixer) -> TextModel:
         new = copy.copy(self)
-        new.words, new.bytes = self.words.started(), self.bytes.started()
+        new.words, new.bytes, new.spelled = words, letters, self.spelled.copy()
         return new
 
     @property
@@ -102,7 +103,10 @@ class TextModel:
         """Learn whole texts, given as their tokens one after another."""
         numbers, rare = self.numbered(found)
         self.words.learn(numbers, self._contexts(numbers, rare), np.ones(len(numbers)))
-        counts = Counter(rare)
+        # frequent words show how words are spelled, too: each counts once
+        new = np.unique(numbers[~self.spelled[numbers]])
+        self.spelled[new] = True
+        counts = Counter(rare) + Counter(self.vocabulary[i - RARE - 1] for i in new)
         if counts:
             data, contexts, starts = _spelled(list(counts))
             times = np.fromiter(counts.values(), np.int64, len(counts))
