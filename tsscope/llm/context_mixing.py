@@ -142,14 +142,14 @@ class ContextMixer:
             cell = (gate * np.int64(_STEPS) + self._level(dot)) * 2 + bit
             self.observed += np.bincount(cell, t, self.observed.size).reshape(self.observed.shape)
             one = 1 / (1 + np.exp(-dot))
-            seen.append((inputs, gate, (bit - one) * t, one * (1 - one) * t))
+            seen.append((inputs, gate, (bit.astype(np.float32) - one) * t, one * (1 - one) * t))
             for slot in slots:
                 np.add.at(self.counts, 2 * slot + bit, t)
         if not seen:
             return
         inputs, gate, error, spread = (np.concatenate(part, axis=-1) for part in zip(*seen))
         by_gate = np.argsort(gate, kind="stable")
-        inputs, error, spread = inputs.take(by_gate, axis=1), error[by_gate].astype(np.float32), spread[by_gate].astype(np.float32)
+        inputs, error, spread = inputs.take(by_gate, axis=1), error[by_gate], spread[by_gate]
         ends = np.cumsum(np.bincount(gate, minlength=len(self.weights)))
         slope = np.zeros_like(self.weights)
         for g, (start, stop) in enumerate(zip([0, *ends], ends)):

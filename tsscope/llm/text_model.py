@@ -25,7 +25,7 @@ END = b" "
 RARE = 1  # the end is 0
 #: The last word among this many most frequent ones tells the language or topic.
 _COMMON = 64
-_WORD_SLOTS, _BYTE_SLOTS = (21, 22, 22), (14, 17, 19, 20, 21)
+_WORD_SLOTS, _BYTE_SLOTS = (20, 21, 21), (17, 19, 19, 20)
 _STOP = 255  # closes a spelled word; UTF-8 never has it
 _RATIO = 0xD1342543DE82EF95
 
@@ -54,7 +54,7 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarr
     # the whole word so far, as a polynomial in an odd number modulo 2**64
     powers = np.multiply.accumulate(np.concatenate([[1], np.full(int(sizes.max(initial=1)), _RATIO, np.uint64)]).astype(np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed(data + np.uint64(1)) * powers[at - word], dtype=np.uint64)])
-    return data.astype(np.int64), [*orders, hashed(sums[at] - sums[word])], starts
+    return data.astype(np.int64), [*orders[1:], hashed(sums[at] - sums[word])], starts
 
 
 class TextModel:
