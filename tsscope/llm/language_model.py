@@ -84,7 +84,7 @@ def train_model(docs: DataFrame, text: str, untrained: TextModel) -> TextModel:
 
     schema = "slice int, part int, counts binary"
     counted = docs.select(F.col(text).cast("binary")).mapInArrow(learn, schema)
-    few = counted.repartition(F.col("slice"), F.col("part") % 16).mapInArrow(add, schema)  # two levels: no task reads all parts
+    few = counted.repartition(F.col("slice"), F.col("part") % 4).mapInArrow(add, schema)  # two levels: no task reads all parts
     sums = {r["slice"]: r["counts"] for r in few.repartition("slice").mapInArrow(finish, schema).collect()}
     if not sums:  # nothing to learn from
         sums = {0: np.concatenate([[1], *(a.ravel() for m in untrained.parts for a in (m.weights, m.observed))]).tobytes()}
