@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -146,6 +147,37 @@ def test_leaks_with_changed_values(spark, none):
     assert find_leaks(none, "doc_id", "text", benchmark, "item_id", "text").count() == 0
 
 
+def leaks_of(spark, items, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, "doc_id", "text", spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), "item_id", "text")
+    return {(r["doc_id"], r["item_id"]): (round(r["similarity"], 3), r["replaced"]) for r in found.collect()}
+
+
+def test_leaks_with_added_and_dropped_words(spark):
+    item = "how many of the old bridges in Paris were built before the river was moved and who paid for Paris then"  # 21 words
+    w = item.split()
+    texts = ["so " + " ".join(w[:i] + ["really"] + w[i:]) + " ok" for i in range(1, len(w))]
+    texts += [" ".join(w[:i] + w[i + 1:]) for i in range(len(w))]
+    texts += [item.replace("Paris", "New York"), "a b " + item.replace("Paris", "Rio de", 1), " ".join(w[::-1]), " ".join(w[:12])]
+    found = leaks_of(spark, [item], texts)
+    n = len(w)
+    assert set(found) == {(i, 0) for i in range(2 * n + 1)}
+    assert found[2 * n - 1, 0] == (1.0, 1) and found[0, 0] == (round(1 - 1 / n, 3), 0)
+
+
+def test_leaks_of_short_items_and_scattered_changes(spark):
+    plain = "we saw nine grey herons stand by that cold lake until some boat came too near"  # 16 words
+    items = [plain, "why do cats purr loudly", "is water wet", "Paris", "name the largest moon of Saturn"]
+    w = plain.split()
+    changed = [[("x%d" % i if i in hit else v) for i, v in enumerate(w)] for hit in combinations(range(16), 3)][::9]
+    texts = ["p " * (i % 5) + " ".join(c) for i, c in enumerate(changed)]
+    k = len(texts)
+    texts += ["a " * i + "why do cats purr loudly" for i in range(5)] + ["so is water wet or not", "in Paris", "in London", "is water dry"]
+    texts += ["a b name the largest moon of Jupiter"]
+    found = leaks_of(spark, items, texts)
+    assert set(found) == {(i, 0) for i in range(k)} | {(k + i, 1) for i in range(5)} | {(k + 5, 2), (k + 6, 3), (k + 9, 4)}
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([(1, "HTTP://A.Sub.Example.com/en/x?q"), (2, "http://other.org/bad/?a=1"), (3, None), (4, "no scheme"), (5, "https://example.com"), (5, "https://example.com")], "page_id long, url string")
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block")], "host string, path string, verdict string")
