@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tsscope.llm.decontaminate import find_leaks
+from tsscope.llm.jobs import judged_pages
 from tsscope.llm.language_id import identify, train_filters
 from tsscope.llm.language_model import score_texts
 from tsscope.llm.neighbours import nearest
@@ -189,6 +190,19 @@ def test_urls(spark):
     ]
 
 
+def test_pages_are_blocked_for_what_they_show(spark, scratch):
+    page = lambda text: f"<html><script>x('###')</script><body><p>{text}</p></body></html>"
+    clean = page("the birds of the lake were seen by all who came to walk near the water in that long summer of rain")
+    rows = [  # made-up pages
+        (1, "http://alphabets.org/a", clean), (2, "http://oil-spills.org/b", clean), (3, "http://fine.org/c", page("buy### now&amp;&amp;&amp; this " * 20)),
+        (4, "https://www.fine.org/c/?ref=x", clean), (5, "http://fine.org/d", clean), (6, "http://nice.org/", page("win " * 30 + "a prize")),
+        (7, "http://none.org/", None), (8, None, clean),
+        (9, "http://table.org/", page(" | ".join(f"cell{i}" for i in range(40)))),
+    ]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert {r["page_id"] for r in judged_pages(spark, scratch).collect() if r["verdict"] == "block"} == {3, 4, 6}
+
+
 def test_nearest_vectors(spark):
     x = np.random.default_rng(4).normal(size=(300, 20))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (920, [0.0] * 20), (940, [float("nan")] * 20), (960, [])]

@@ -15,7 +15,7 @@ from tsscope.llm.quality import score_quality, train_quality
 from tsscope.llm.repeats import remove_repeats
 from tsscope.llm.simhash import near_duplicates
 from tsscope.llm.texts import fold
-from tsscope.llm.url_filter import canonical_url, judge_urls, url_host
+from tsscope.llm.url_filter import canonical_url, judge_urls, junk_page
 from tsscope.sources.tables import read_table
 
 #: Rules by host and path: the longest that fits decides.
@@ -23,8 +23,6 @@ URL_RULES = (
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
 )
-#: Words in host names of sites whose pages go on the list of blocked URLs.
-BLOCKED_TOPICS = ("adult", "bets", "casino", "pills", "spam")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -36,10 +34,10 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Whether each page may be crawled, by rules and by the canonical URLs seen on sites of blocked topics."""
+    """Whether each page may be crawled, by rules and by the canonical URLs that showed junk on any visit."""
     pages = read_table(spark, base, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    blocked = pages.where(url_host(F.col("url")).rlike("|".join(BLOCKED_TOPICS))).select(canonical_url(F.col("url")).alias("url"))
+    blocked = pages.where(junk_page(F.col("html"))).select(canonical_url(F.col("url")).alias("url"))
     return judge_urls(pages, "page_id", "url", rules, blocked)
 
 

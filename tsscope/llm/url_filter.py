@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 #: The filter has this many blocks of 64 bits (1 MB), whatever the length of the list.
 BLOCKS = 1 << 17
 _BITS_PER_KEY = 4
+#: A page is junk if more than this share of its words is noise; common words of a language make up less than a tenth.
+NOISE_SHARE = 0.3
+#: Pages with fewer words say too little.
+LEAST_WORDS = 20
 
 
 def url_host(url: Column) -> Column:
@@ -33,6 +37,23 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.regexp_replace(url_host(url), r"^www\.|:[0-9]*$", ""), path)
 
 
+def junk_page(html: Column) -> Column:
+    """Whether most of what a page shows is noise: words stuck to runs of symbols, or one word over and over."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    shown = F.lower(F.regexp_replace(shown, "&[a-zA-Z]+;|&#[0-9]+;", "&"))
+    words = F.filter(F.split(shown, r"\s+"), lambda w: w.rlike(r"[\p{L}\p{N}]"))  # without the bars of tables
+
+    def noisy(w: Column) -> Column:
+        n = F.size(w)
+        symbols = n - F.size(F.filter(w, lambda x: ~x.rlike(r"[^\p{L}\p{N}]{3}")))
+        # a word with more than its share of the sorted words stands at one of these places
+        in_order = F.sort_array(w)
+        repeats = F.greatest(*[n - F.size(F.array_remove(w, F.get(in_order, F.floor(n * q / 4).cast("int")))) for q in (1, 2, 3)])
+        return (n >= LEAST_WORDS) & (F.greatest(symbols, repeats) > n * NOISE_SHARE)
+
+    return F.coalesce(F.transform(F.array(words), noisy)[0], F.lit(False))
+
+
 def _mask(key_hash: Column) -> Column:
     """The bits of a key within its block."""
     bits = [F.expr("shiftleft(1L, cast(pmod(shiftright(_h, {}), 64) as int))".format(6 * i)) for i in range(_BITS_PER_KEY)]
