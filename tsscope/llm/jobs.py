@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsscope.llm.decontaminate import find_leaks
+from tsscope.llm.divergence import source_divergence
+from tsscope.llm.exact_duplicates import exact_duplicates, one_space
 from tsscope.llm.language_id import identify, train_filters
 from tsscope.llm.language_model import score_texts
 from tsscope.llm.neighbours import nearest
@@ -98,3 +100,26 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     found = remove_repeats(read_table(spark, base, "documents"), "text", ["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def source_divergences(spark: SparkSession, base: str) -> DataFrame:
+    """Divergence of every pair of sources of a language, and each source's most peculiar terms."""
+    return source_divergence(read_table(spark, base, "documents"), "text", "lang", "source")
+
+
+def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Group of equal texts of every document, with a digest of the text."""
+    digest = F.sha2(one_space(F.col("text")).cast("binary"), 256).alias("text_sha256")
+    found = exact_duplicates(read_table(spark, base, "documents"), "doc_id", "text", ["doc_id", digest])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+#: The result of :func:`exact_duplicate_documents`.
+EXACT_DUPLICATES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW same AS (PARTITION BY text)
+"""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsscope.llm.texts import byte_slices
+from tsscope.llm.texts import Shared, byte_slices
 
 UNDETERMINED = "und"
 GRAM = 4  # bytes
@@ -155,7 +155,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str, keep: list[st
     as does every text if no language was learned; a text whose n-grams are all
     unknown gives the most frequent language and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = Shared(docs.sparkSession, filters)
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(*keep, F.when(has_letter, _padded(F.col(text))).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema)

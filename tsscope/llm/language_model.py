@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tsscope.llm.context_mixing import ContextMixer
 from tsscope.llm.text_model import END, GAPS, RARE, TextModel, tokens
+from tsscope.llm.texts import Shared
 from tsscope.plans.workspace import job_dir, write_table
 
 _SLICE = 1 << 19  # counts
@@ -48,7 +49,7 @@ def _blocks(column: pa.Array) -> Iterator[tuple[list[bytes], list[int]]]:
 
 def train_model(docs: DataFrame, text: str, untrained: TextModel) -> TextModel:
     """The model learned from all texts; weights are averaged by the tokens each task has seen."""
-    shared = docs.sparkSession.sparkContext.broadcast(untrained)
+    shared = Shared(docs.sparkSession, untrained)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = None, 0
@@ -145,7 +146,7 @@ def score_texts(docs: DataFrame, text: str, learn_from: Column, keep: list[str])
     frequent = frequent.assign(word=frequent["word"].map(bytes)).sort_values("word")
     often = frequent["n"].to_numpy(np.int64)
     untrained = TextModel(frequent["word"].tolist(), often, ends, everything - ends - int(often.sum()))
-    model = spark.sparkContext.broadcast(train_model(training, text, untrained))
+    model = Shared(spark, train_model(training, text, untrained))
     # of each numbered token: whether it is a word, whether it is known, and its part of the base score
     is_word = np.array([True, False, *(w not in GAPS for w in frequent["word"])])
     times = np.concatenate([[ends, 0], often])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tsscope.llm.texts import byte_slices
+from tsscope.llm.texts import Shared, byte_slices
 
 WIDTH = 8  # bytes a filter sees
 STRIDE = 2
@@ -146,7 +146,7 @@ def train_quality(docs: DataFrame, doc_id: str, text: str, label: str, sample: i
 
 def score_quality(docs: DataFrame, net: ByteConvNet, text: str, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of every row plus ``score`` (0 to 1); null and empty texts share one score."""
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared = Shared(docs.sparkSession, net)
     rows = docs.select(*keep, F.col(text).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema)
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Maps A-Z to a-z and leaves every other byte alone.
@@ -19,6 +23,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+class Shared:
+    """A value for all tasks, sent once to each executor together with the code of its class."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        return pickle.loads(self._sent.value)
+
+
 def byte_slices(column: pa.Array, limit: int | Iterator[int] = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Whole texts of an Arrow column as byte buffers of about ``limit`` bytes.
 
