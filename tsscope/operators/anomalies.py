@@ -6,6 +6,7 @@
   not).
 * :func:`rolling_residual_outliers` - fences on the residual of a series
   from its centred rolling mean.
+* :func:`anomaly_events` - runs of flagged days, and how many series share them.
 * :func:`decompose` - STL per series (Python worker per series, after Spark
   has reduced the readings to one row per bucket).
 * :func:`stl_iqr_anomalies` - fences on the STL remainder, plus the band of
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +89,40 @@ def rolling_residual_outliers(series: DataFrame, by: Sequence[str], window: int
     return flag_outliers(with_res, list(by), "residual", k)
 
 
+def anomaly_events(flagged: DataFrame, member: str, by: Sequence[str]) -> DataFrame:
+    """Runs of flagged days of each series, and how many members share them.
+
+    ``flagged`` holds one row per series and day with ``value``, ``residual`` and
+    ``is_anomaly``; a series is a ``member`` (a feed) and the columns ``by`` (its variable).
+    An event is a longest run of flagged days that follow each other on the
+    calendar.  Returns ``(member, *by, first_day, last_day, n_days, peak_day,
+    peak_value, n_members)``: the peak is the day with the largest absolute
+    residual, the earliest of equal ones, and ``n_members`` counts the members with a
+    flagged day of the same ``by`` within the event, this one included.
+
+    Members are counted on their first flagged day of the event only: those whose
+    previous flagged day lies before its start.  Counts by day and distance to
+    the previous flagged day give that without pairing members.
+    """
+    keys, shared = [quoted(c) for c in (member, *by)], [quoted(c) for c in by]
+    w = Window.partitionBy(*keys).orderBy("ts_index")
+    since = F.coalesce(F.date_diff("ts_index", F.lag("ts_index").over(w)), F.lit(2**31 - 1))
+    days = flagged.where("is_anomaly").select(*keys, "ts_index", "value", "residual", since.alias("_since"))
+    start = F.last(F.when(F.col("_since") > 1, F.col("ts_index")), ignorenulls=True).over(w)
+    days = days.withColumn("first_day", start)
+
+    counts = days.groupBy(*shared, "ts_index", "_since").agg(F.count("*").alias("_n"))
+    counts = counts.groupBy(*shared, "ts_index").agg(F.collect_list(F.struct("_since", "_n")).alias("_members"))
+    elapsed = F.date_diff("ts_index", "first_day")
+    new = F.aggregate("_members", F.lit(0).cast("long"), lambda n, m: n + F.when(m["_since"] > elapsed, m["_n"]).otherwise(0))
+    peak = F.min_by(F.struct("ts_index", "value"), F.struct(-F.abs("residual"), "ts_index"))
+    events = days.join(counts, [*by, "ts_index"]).withColumn("_new", new).groupBy(*keys, "first_day").agg(
+        F.max("ts_index").alias("last_day"), F.count("*").alias("n_days"), peak.alias("_peak"), F.sum("_new").alias("n_members"))
+    return events.select(
+        *keys, "first_day", "last_day", "n_days", F.col("_peak.ts_index").alias("peak_day"),
+        F.col("_peak.value").alias("peak_value"), "n_members")
+
+
 # ------------------------------------------------------------------ STL
 
 _STL_OUT = ("observed", "season", "trend", "remainder")

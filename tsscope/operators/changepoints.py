@@ -5,6 +5,7 @@ first k points and, for 2 <= k <= n - 2,
 ``z(k) = |S(k) - k(n+1)/2| / sqrt(k(n-k)(n+1)/12)`` (no tie correction).
 
 * :func:`best_split` - the single best split of each series, with windows.
+* :func:`split_significance` - how often chance alone gives a split as good.
 * :func:`change_points` - successive changes, restarting after each one
   (a NumPy kernel per series, after Spark has bucketed the readings).
 * :func:`annotate` - ``is_change`` and ``segment_id`` on every series row.
@@ -14,9 +15,12 @@ first k points and, for 2 <= k <= n - 2,
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_THRESHOLD = 3.2  # working default, not calibrated to a false-alarm rate
 DEFAULT_STARTUP = 20
+ORDERINGS = 40_000  # random orders behind a probability; its standard error is at most 0.0025
 
 
 def best_split(series: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -69,6 +74,58 @@ def best_split(series: DataFrame, by: Sequence[str], threshold: float = DEFAULT_
     )
 
 
+def _chance(ties: list[int]) -> list[dict]:
+    """How often the best split of a randomly ordered series reaches a statistic.
+
+    ``ties`` counts the equal values of each rank.  Returns the points at which the
+    share of orders with at least that statistic falls by a thousandth or more.
+    """
+    last = np.cumsum(ties)
+    ranks = np.repeat(last - (np.array(ties) - 1) / 2.0, ties)
+    n = len(ranks)
+    k = np.arange(2, n - 1, dtype=float)
+    rng = np.random.default_rng(zlib.crc32(last.tobytes()))
+    best = []
+    for start in range(0, ORDERINGS, step := max(1, 2_000_000 // n)):
+        orders = rng.permuted(np.tile(ranks, (min(step, ORDERINGS - start), 1)), axis=1)
+        s = np.cumsum(orders, axis=1)[:, 1 : n - 2]
+        best.append((np.abs(s - k * (n + 1) / 2.0) / np.sqrt(k * (n - k) * (n + 1) / 12.0)).max(axis=1))
+    statistic, times = np.unique(np.concatenate(best), return_counts=True)
+    share = times[::-1].cumsum()[::-1] / ORDERINGS
+    falls = np.diff(np.floor(share * 1000), append=-1) != 0
+    return [{"statistic": float(z), "share": float(p)} for z, p in zip(statistic[falls], share[falls])]
+
+
+def split_significance(series: DataFrame, by: Sequence[str], level: float = 0.05) -> DataFrame:
+    """Best split of each series with the probability of one as good under random order.
+
+    Returns ``(*by, n, ts_index, statistic, p_value, is_change)``; ``p_value`` is the
+    share of all orders of the series' values whose statistic is at least its own,
+    and ``is_change`` says whether it is below ``level``.  Only ranks matter, so series
+    of the same length and ties share one simulated distribution.  ``series`` holds
+    one finite value per key and ``ts_index``; series with fewer than 4 give no row.
+    """
+    spark = series.sparkSession
+    keys = [quoted(b) for b in by]
+    equal = series.groupBy(*keys, "value").agg(F.count("*").cast("int").alias("times"))
+    ties = equal.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("value", "times"))), lambda v: v["times"]).alias("_ties"))
+    ties = ties.withColumn("n", F.aggregate("_ties", F.lit(0), lambda n, t: n + t)).where("n >= 4")
+
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = pa.array(map(_chance, batch[0].to_pylist()), pa.list_(pa.struct([("statistic", pa.float64()), ("share", pa.float64())])))
+            yield pa.RecordBatch.from_arrays([batch[0], points], ["_ties", "_chance"])
+
+    # few but costly rows: dealt out over all tasks
+    patterns = ties.select("_ties").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_ties")
+    chance = patterns.mapInArrow(simulate, "_ties array<int>, _chance array<struct<statistic: double, share: double>>")
+    reached = F.filter("_chance", lambda p: p["statistic"] >= F.col("statistic") - 1e-9)
+    found = best_split(series, by).drop("is_change").join(ties, list(by)).join(chance, "_ties")
+    found = found.withColumn("p_value", F.coalesce(F.get(reached, F.lit(0))["share"], F.lit(0.0)))
+    return found.select(*keys, "n", "ts_index", "statistic", "p_value", (F.col("p_value") < level).alias("is_change"))
+
+
 def _changes_frame(pdf: pd.DataFrame, keys: list[str], threshold: float, startup: int) -> pd.DataFrame:
     pdf = pdf.sort_values("ts_index")
     days = pdf["ts_index"].to_numpy()

@@ -1,4 +1,4 @@
-"""Compare series: ratio of two series and 1-Wasserstein distance of samples."""
+"""Compare series: ratio of two series, 1-Wasserstein distance of samples, correlation of variables."""
 
 from __future__ import annotations
 
@@ -82,3 +82,24 @@ def wasserstein(
         F.first("n_right").cast("bigint").alias("n_right"),
         F.when(F.first(both), F.sum(term)).alias("distance"),
     )
+
+
+def correlations(series: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:
+    """Pearson correlation of every pair of labels over the times that both have a value.
+
+    ``series`` holds one finite value per ``(*by, label, ts_index)``.  The values of one
+    time form a row of at most as many entries as there are labels, so all pairs
+    come from one pass.  Returns ``(*by, label_a, label_b, n, correlation)`` with
+    ``label_a`` before ``label_b``; the correlation is null for a single time or if either
+    side is constant.
+    """
+    keys = [quoted(b) for b in by]
+    at_once = series.groupBy(*keys, "ts_index").agg(
+        F.array_sort(F.collect_list(F.struct(F.col(quoted(label)).alias("label"), "value"))).alias("_all"))
+    first = at_once.select(*keys, "_all", F.posexplode("_all").alias("_at", "_a"))
+    pairs = first.select(*keys, "_a", F.explode(F.slice("_all", F.col("_at") + 2, F.size("_all"))).alias("_b"))
+    a, b = F.col("_a.value"), F.col("_b.value")
+    moves = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return pairs.groupBy(*keys, F.col("_a.label").alias("label_a"), F.col("_b.label").alias("label_b")).agg(
+        F.count("*").alias("n"),
+        F.when(moves, F.try_divide(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a)), F.stddev_pop(b))).alias("correlation"))

@@ -14,11 +14,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsscope.functions.buckets import to_day
 from tsscope.functions.predicates import finite
+from tsscope.operators.anomalies import iqr_fences, outside
+from tsscope.sources.catalog import Variable
+from tsscope.sources.tables import quoted
 
 FEATURES = ("mean_var1", "residual_var1", "share_above", "mean_var2", "log_rows")
 
@@ -41,6 +44,43 @@ def day_features(observations: DataFrame, alert_level: float = 900.0) -> DataFra
     return out.select("source_id", "ts_index", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
+def incident_evidence(
+    incidents: DataFrame, readings: DataFrame, variables: list[Variable], days_before: int = 28, k: float = 3.0
+) -> DataFrame:
+    """Whether the readings during each incident leave the range of the days before it.
+
+    ``readings`` holds one row per reading with ``source_id``, ``ts`` and the variables'
+    columns; an incident's label names its variable, whatever its case and outer
+    blanks.  Incidents and readings meet by source and period of ``days_before`` days,
+    so no feed's whole history meets an incident.  Returns one row per incident:
+    ``incident_id, n_before, lower, upper, n_during, n_outside`` with interquartile fences
+    (factor ``k``) of the finite values before; fences and ``n_outside`` are null when
+    there are none.  An incident without end runs to the last reading.
+    """
+    def period(t: Column) -> Column:
+        return F.floor(F.unix_date(to_day(t)) / days_before)
+
+    before = F.col("starts_at") - F.make_dt_interval(F.lit(days_before))
+    end = F.coalesce(F.col("ends_at"), readings.agg(F.max("ts")).scalar())
+    wanted = incidents.select(
+        "incident_id", "source_id", "starts_at", "ends_at", F.upper(F.trim("label")).alias("_label"), before.alias("_from"),
+        F.explode(F.sequence(period(before), F.greatest(period(F.col("starts_at")), period(end)))).alias("_period"))
+    met = readings.withColumn("_period", period(F.col("ts"))).join(wanted, ["source_id", "_period"])
+    value = F.coalesce(*[F.when(F.col("_label") == v.label.strip().upper(), F.col(quoted(v.column_name)).cast("double")) for v in variables])
+    started = F.col("ts") >= F.col("starts_at")
+    within = (F.col("ts") >= F.col("_from")) & (~started | F.col("ends_at").isNull() | (F.col("ts") < F.col("ends_at")))
+    values = met.where(within).select("incident_id", value.alias("value"), started.alias("_started")).where(finite(F.col("value")))
+
+    fences = iqr_fences(values.where(~F.col("_started")), ["incident_id"], k=k).select("incident_id", F.col("n").alias("n_before"), "lower", "upper")
+    during = values.where("_started").join(fences, "incident_id", "left").groupBy("incident_id").agg(
+        F.count("*").alias("n_during"), F.count_if(outside(F.col("value"), F.col("lower"), F.col("upper"))).alias("_outside"))
+    found = incidents.select("incident_id").join(fences, "incident_id", "left").join(during, "incident_id", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return found.select(
+        "incident_id", count("n_before").alias("n_before"), "lower", "upper", count("n_during").alias("n_during"),
+        F.when(F.col("n_before") > 0, count("_outside")).alias("n_outside"))
+
+
 def incident_days(incidents: DataFrame, series: DataFrame) -> DataFrame:
     """``(source_id, ts_index, incident_id)`` for every series day an incident covers.
 

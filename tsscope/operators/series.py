@@ -194,6 +194,25 @@ def thin(series: DataFrame, by: Sequence[str] = (), target: int = 30) -> DataFra
     return numbered.where(((F.col("position") - 1) % stride) == 0).drop("_n")
 
 
+def fill_calendar(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A daily series on every calendar day from its first to its last.
+
+    ``series`` holds one row per key and date.  Days without one get the value on
+    the straight line between their neighbours, however far apart those are, and
+    ``is_filled`` true.  Returns ``(*by, ts_index, value, is_filled)``.
+    """
+    keys = [quoted(b) for b in by]
+    w = Window.partitionBy(*keys).orderBy("ts_index")
+    days = F.coalesce(F.date_diff(F.lead("ts_index").over(w), "ts_index"), F.lit(1))
+    steps = series.select(*keys, "ts_index", "value", days.alias("_days"), F.lead("value").over(w).alias("_next"))
+    steps = steps.select("*", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)).alias("_step"))
+    part = F.col("_step") / F.col("_days")
+    return steps.select(
+        *keys, F.date_add("ts_index", F.col("_step")).alias("ts_index"),
+        F.when(F.col("_step") == 0, F.col("value")).otherwise((1 - part) * F.col("value") + part * F.col("_next")).alias("value"),
+        (F.col("_step") > 0).alias("is_filled"))
+
+
 ALIGNMENTS = ("center", "right", "left")
 
 

@@ -9,35 +9,16 @@ same tables).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tsscope.functions.aggregates import stable_mean
-from tsscope.functions.buckets import to_day
-from tsscope.functions.predicates import finite
 from tsscope.operators.anomalies import stl_iqr_anomalies
 from tsscope.operators.changepoints import annotate, change_points
-from tsscope.operators.current import current_readings
+from tsscope.plans.variable_jobs import SERIES_KEYS, current_means
 from tsscope.plans.workspace import table_dir
-from tsscope.sources.catalog import active_variables, to_long
 from tsscope.sources.keyed_table import KeyedTable
-from tsscope.sources.tables import read_table
-
-SERIES_KEYS = ["source_id", "label"]
-
-
-def daily_means_all_variables(spark: SparkSession, base: str) -> DataFrame:
-    """``(source_id, label, ts_index, value)``: daily mean of finite values over current readings."""
-    obs = read_table(spark, base, "observations")
-    variables = active_variables(read_table(spark, base, "variable_catalog"), obs)
-    long = to_long(current_readings(obs), variables, ids=("source_id", "ts")).where(finite(F.col("value")))
-    return long.groupBy("source_id", "label", to_day(F.col("ts")).alias("ts_index")).agg(
-        stable_mean(F.col("value")).alias("value")
-    )
-
 
 def anomaly_scan(spark: SparkSession, base: str) -> DataFrame:
     """STL (period 7) plus interquartile flags (k = 3) for every feed and variable; table written."""
-    flagged = stl_iqr_anomalies(daily_means_all_variables(spark, base), SERIES_KEYS, period=7, k=3.0)
+    flagged = stl_iqr_anomalies(current_means(spark, base), SERIES_KEYS, period=7, k=3.0)
     table = KeyedTable(spark, table_dir(spark, "anomaly_table", base), [*SERIES_KEYS, "ts_index"],
                        partition_by=("label",))
     table.replace(flagged)
@@ -46,7 +27,7 @@ def anomaly_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def changepoint_scan(spark: SparkSession, base: str) -> DataFrame:
     """Successive change points of every feed and variable; change and segment tables written."""
-    daily = daily_means_all_variables(spark, base).persist()
+    daily = current_means(spark, base).persist()
     try:
         changes = change_points(daily, SERIES_KEYS, threshold=3.2, startup=20).persist()
         change_table = KeyedTable(spark, table_dir(spark, "change_table", base), [*SERIES_KEYS, "ts_index"])

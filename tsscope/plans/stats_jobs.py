@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tsscope.functions.aggregates import stable_mean
+from tsscope.functions.aggregates import stable_means
 from tsscope.functions.buckets import month_key, to_day
-from tsscope.functions.predicates import finite
+from tsscope.functions.predicates import finite, not_nan
 from tsscope.functions.quantiles import (
     approx_quantiles,
     exact_quantiles,
@@ -32,7 +32,7 @@ from tsscope.operators.anomalies import (
 from tsscope.operators.changepoints import annotate, best_split, change_points, segment_summary
 from tsscope.operators.compare import wasserstein
 from tsscope.operators.incidents import incident_days
-from tsscope.operators.series import bounded, build_series, series_base
+from tsscope.operators.series import bounded, series_base
 from tsscope.sources.catalog import active_variables, load_variables, to_long
 from tsscope.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def _finite_sample(obs: DataFrame, column: str) -> DataFrame:
 
 def _daily_finite_mean(obs: DataFrame, column: str = "score_var1") -> DataFrame:
     base = series_base(obs, "ts", column, SOURCE, freq="day", keep=finite)
-    return base.groupBy("source_id", "ts_index").agg(stable_mean(F.col("value")).alias("value"))
+    return stable_means(base, ["source_id", "ts_index"]).drop("n")
 
 
 # ------------------------------------------------------------ outliers
@@ -236,8 +236,8 @@ def compare_periods(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_best_split(spark: SparkSession, base: str) -> DataFrame:
     """Best single change point of each source's monthly score_var1 mean (threshold 3.2)."""
-    monthly = build_series(_obs(spark, base), "ts", "score_var1", SOURCE, freq="month", agg=stable_mean, sort=False)
-    return best_split(monthly, SOURCE, threshold=3.2)
+    monthly = stable_means(series_base(_obs(spark, base), "ts", "score_var1", SOURCE, freq="month"), ["source_id", "ts_index"])
+    return best_split(monthly.where(not_nan(F.col("value"))), SOURCE, threshold=3.2)
 
 
 def daily_change_points(spark: SparkSession, base: str) -> DataFrame:
