@@ -39,6 +39,9 @@ def test_parts_have_their_own_means(spark):
     rows = frame(spark, [("a", 1.0), ("a", 2.0), ("a", 6.0), ("b", 1.0)])
     got = stable_means(rows, ["k"], parts={"low": F.col("value") < 3, "high": F.col("value") > 1}).orderBy("k").collect()
     assert [tuple(r) for r in got] == [("a", 2, 1.5, 2, 4.0), ("b", 1, 1.0, 0, None)]
+    tenths = frame(spark, [("a", i / 10) for i in range(1, 101)])
+    split = stable_means(tenths, ["k"], parts={"all": F.lit(True), "some": F.col("value") > 5}).collect()[0]
+    assert split["value_all"] == stable_means(tenths, ["k"]).collect()[0]["value"] == 5.05
 
 
 @pytest.mark.parametrize("scale", [1e-12, 1.0, 1e20])

@@ -45,21 +45,24 @@ def stable_means(
     marks = {f"_in{i}": condition for i, condition in enumerate(conditions.values())}
     names = [quoted(k) for k in keys]
     marked = rows.select(*names, v.alias("_v"), band.cast("int").alias("_band"), *[c.alias(m) for m, c in marks.items()])
-    sums = marked.groupBy(*names, "_band", *marks).agg(
-        F.count("*").alias("_n"),
-        F.sum(F.when(F.col("_band").isNotNull(), _rescaled(F.col("_v"), -F.col("_band")).cast(_EXACT))).alias("_sum"),
-        F.sum(F.when(F.col("_band").isNull(), F.col("_v"))).alias("_infinite"),
-    )
+    exact = F.when(F.col("_band").isNotNull(), _rescaled(F.col("_v"), -F.col("_band")).cast(_EXACT))
+    infinite = F.when(F.col("_band").isNull(), F.col("_v"))
+    sums = marked.groupBy(*names, "_band").agg(*[
+        agg for m in marks for agg in (
+            F.count_if(F.col(m)).alias(f"{m}_n"),
+            F.sum(F.when(F.col(m), exact)).alias(f"{m}_sum"),
+            F.sum(F.when(F.col(m), infinite)).alias(f"{m}_infinite"),
+        )])
     whole = sums.groupBy(*names).agg(*[
         agg for m in marks for agg in (
-            F.coalesce(F.sum(F.when(F.col(m), F.col("_n"))), F.lit(0)).alias(f"{m}_n"),
-            F.sum(F.when(F.col(m), F.col("_infinite"))).alias(f"{m}_infinite"),
-            F.collect_list(F.when(F.col(m) & F.col("_band").isNotNull(), F.struct("_band", "_sum"))).alias(f"{m}_sums"),
+            F.sum(f"{m}_n").alias(f"{m}_n"),
+            F.sum(f"{m}_infinite").alias(f"{m}_infinite"),
+            F.collect_list(F.when(F.col(f"{m}_sum").isNotNull(), F.struct("_band", F.col(f"{m}_sum").alias("sum")))).alias(f"{m}_sums"),
         )])
 
     def mean(m: str) -> Column:
         n = F.col(f"{m}_n")
-        add = lambda total, s: total + _rescaled(s["_sum"].cast("double") / n, s["_band"])
+        add = lambda total, s: total + _rescaled(s["sum"].cast("double") / n, s["_band"])
         finite_part = F.aggregate(F.reverse(F.array_sort(f"{m}_sums")), F.lit(0.0), add)
         return F.when(n > 0, F.coalesce(F.col(f"{m}_infinite"), finite_part))
 
