@@ -4,7 +4,14 @@ import math
 import numpy as np
 
 from tsscope.operators import kernels
-from tsscope.operators.changepoints import annotate, best_split, change_points, segment_summary
+from tsscope.operators.changepoints import (
+    annotate,
+    best_split,
+    change_points,
+    false_alarm_thresholds,
+    segment_summary,
+    watch,
+)
 
 
 def _series(spark, values, key="s"):
@@ -78,3 +85,23 @@ def test_updated_ranks_equal_ranks_from_scratch():
         else:
             t += 1
     assert kernels.sequential_changes(x) == expected
+
+
+def test_false_alarms_match_the_chosen_rate(spark):
+    thresholds = false_alarm_thresholds(spark, rate=1 / 500, longest=150)
+    assert len(thresholds) == 131
+    fresh = kernels.random_statistics(np.random.default_rng(99_999), 20_000, 150, 20)
+    alarmed = np.maximum.accumulate(fresh > thresholds, axis=1).mean(axis=0)
+    expected = 1 - 0.998 ** np.arange(1, 132)
+    assert (np.abs(alarmed - expected) < 0.002 + expected / 10).all()
+
+
+def test_watch_scores_every_point_and_finds_the_same_changes(spark):
+    series = _series(spark, _shifted(), "a").unionByName(_series(spark, [1.0] * 5, "short"))
+    watched = watch(series, ["series_id"], [3.2] * 10).orderBy("series_id", "ts_index").collect()
+    assert len(watched) == 95 and all(r["n"] is None and not r["is_alarm"] for r in watched[90:])
+    alarms = {(r["changed_after"], r["ts_index"], r["statistic"]) for r in watched if r["is_alarm"]}
+    changes = change_points(series, ["series_id"]).collect()
+    assert alarms == {(r["ts_index"], r["detected_at"], r["statistic"]) for r in changes} and len(alarms) == 2
+    assert [r["n"] for r in watched[:34]] == [None] * 19 + list(range(20, 35))
+    assert [r["n"] for r in watched[34:51]] == [None] * 15 + [20, 21]

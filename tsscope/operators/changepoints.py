@@ -8,6 +8,8 @@ first k points and, for 2 <= k <= n - 2,
 * :func:`split_significance` - how often chance alone gives a split as good.
 * :func:`change_points` - successive changes, restarting after each one
   (a NumPy kernel per series, after Spark has bucketed the readings).
+* :func:`false_alarm_thresholds`, :func:`watch` - the same at a chosen rate of
+  false alarms, with the score of every point.
 * :func:`annotate` - ``is_change`` and ``segment_id`` on every series row.
 * :func:`segment_summary` - span, length and mean level of each segment.
 """
@@ -22,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,6 +173,70 @@ def change_points(
     ).applyInPandas(run, schema)
 
 
+def false_alarm_thresholds(
+    spark: SparkSession, rate: float, longest: int, startup: int = DEFAULT_STARTUP, series: int = 20_480
+) -> list[float]:
+    """Thresholds by length watched at which random series raise false alarms at a fixed rate.
+
+    Entry i belongs to ``startup + i`` points, up to ``longest``.  Among series without
+    an alarm so far, a share ``rate`` raises one at each length.  Spark simulates
+    ``series`` random series, and their number bounds what comes back; since only
+    ranks matter, the thresholds hold for values of any distribution without ties.
+    """
+    block = 256
+
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seed in batch[0].to_pylist():
+                found = kernels.random_statistics(np.random.default_rng(seed), block, longest, startup)
+                yield pa.RecordBatch.from_arrays([pa.array([(found * 5000).astype("<u2").tobytes()])], ["found"])
+
+    blocks = -(-series // block)
+    rows = spark.range(0, blocks, 1, blocks).mapInArrow(simulate, "found binary").collect()
+    statistics = np.concatenate([np.frombuffer(r["found"], "<u2").reshape(block, -1) for r in rows]) / 5000.0
+    quiet, due, thresholds = statistics, 0.0, []
+    for i in range(statistics.shape[1]):
+        due += rate * len(quiet)
+        alarms = int(due)
+        due -= alarms
+        in_order = np.sort(quiet[:, i])[::-1]
+        thresholds.append(float(in_order[max(alarms - 1, 0) : alarms + 1].mean()))
+        quiet = quiet[quiet[:, i] <= thresholds[-1]] if alarms else quiet
+    return thresholds
+
+
+def watch(series: DataFrame, by: Sequence[str], thresholds: list[float], startup: int = DEFAULT_STARTUP) -> DataFrame:
+    """Every point of each series with the score of the segment watched when it came.
+
+    Works like :func:`change_points` with a threshold for each number of points
+    watched (``thresholds`` as from :func:`false_alarm_thresholds`; longer segments
+    use the last).  Returns ``(*by, ts_index, n, statistic, threshold, is_alarm,
+    changed_after)``; the score is null for points that complete no segment of
+    ``startup`` points, and ``changed_after`` names the last point before the change.
+    """
+    keys = list(by)
+    index = series.schema["ts_index"]
+    schema = T.StructType([
+        *[series.schema[k] for k in keys], index, T.StructField("n", T.IntegerType()), T.StructField("statistic", T.DoubleType()),
+        T.StructField("threshold", T.DoubleType()), T.StructField("is_alarm", T.BooleanType()), T.StructField("changed_after", index.dataType)])
+
+    def threshold(n: int) -> float:
+        return thresholds[min(n - startup, len(thresholds) - 1)]
+
+    def run(points: pa.Table) -> pa.Table:
+        points = points.sort_by("ts_index")
+        rows = [(None, None, None, False, None)] * len(points)
+        for t, n, split, z, alarm in kernels.scored_points(points["value"].to_numpy(), threshold, startup):
+            rows[t] = n, z, threshold(n), alarm, points["ts_index"][split].as_py() if alarm else None
+        types = [pa.int32(), pa.float64(), pa.float64(), pa.bool_(), points.schema.field("ts_index").type]
+        found = points.drop_columns("value")
+        for name, kind, column in zip(schema.names[-5:], types, zip(*rows)):
+            found = found.append_column(name, pa.array(column, kind))
+        return found
+
+    return series.select(*[quoted(k) for k in keys], "ts_index", F.col("value").cast("double")).groupBy(*[quoted(k) for k in keys]).applyInArrow(run, schema)
+
+
 def annotate(series: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every series row with ``is_change`` and ``segment_id``.
 

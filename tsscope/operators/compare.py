@@ -1,4 +1,6 @@
-"""Compare series: ratio of two series, 1-Wasserstein distance of samples, correlation of variables."""
+"""Compare series: ratio of two series, 1-Wasserstein distance of samples, correlation of variables,
+and what each member adds to a change of an overall mean.
+"""
 
 from __future__ import annotations
 
@@ -103,3 +105,36 @@ def correlations(series: DataFrame, by: Sequence[str], label: str = "label") ->
     return pairs.groupBy(*keys, F.col("_a.label").alias("label_a"), F.col("_b.label").alias("label_b")).agg(
         F.count("*").alias("n"),
         F.when(moves, F.try_divide(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a)), F.stddev_pop(b))).alias("correlation"))
+
+
+def change_attribution(means: DataFrame, member: str, by: Sequence[str] = ()) -> DataFrame:
+    """What each member adds to the monthly change of the mean over all members.
+
+    ``means`` holds ``n`` and the mean ``value`` per ``(*by, month, member)``, months as their first
+    day.  Compared with the month before, a member's ``value_effect`` is the change of
+    its mean, weighted by its average share of all values, and its ``share_effect``
+    the change of that share times how far its average mean lies from the average
+    overall mean.  A member missing in one of the months has no share there and
+    the other month's mean.  The effects of a month add up to the change of the
+    overall mean.  Months without values in the month before give no rows.
+    """
+    keys = [quoted(b) for b in by]
+
+    def side_by_side(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Each month's row beside that of the month before."""
+        sides = F.array(F.struct(F.col("month"), F.lit(1).alias("side")), F.struct(F.add_months("month", 1).alias("month"), F.lit(0).alias("side")))
+        moved = rows.select(*names, "n", "value", F.inline(sides))
+        at = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{column}{side}")
+        return moved.groupBy(*names, "month").agg(*[at(c, side) for c in ("n", "value") for side in (0, 1)])
+
+    total = F.sum("n")
+    overall = means.groupBy(*keys, "month").agg(total.alias("n"), F.sum(F.col("value") * F.col("n")).alias("_sum"))
+    overall = side_by_side(overall.withColumn("value", F.col("_sum") / F.col("n")), keys).where("n0 > 0 AND n1 > 0")
+    overall = overall.select(*keys, "month", *[F.col(c).alias(f"all_{c}") for c in ("n0", "n1", "value0", "value1")])
+    rows = side_by_side(means, [*keys, quoted(member)]).join(overall, [*by, "month"])
+    share0, share1 = (F.coalesce(F.col(f"n{side}"), F.lit(0)) / F.col(f"all_n{side}") for side in (0, 1))
+    mean0, mean1 = F.coalesce("value0", "value1"), F.coalesce("value1", "value0")
+    from_overall = (mean0 + mean1) / 2 - (F.col("all_value0") + F.col("all_value1")) / 2
+    return rows.select(
+        *keys, "month", quoted(member), ((share0 + share1) / 2 * (mean1 - mean0)).alias("value_effect"),
+        ((share1 - share0) * from_overall).alias("share_effect"))

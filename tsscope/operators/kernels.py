@@ -5,7 +5,7 @@ work on one series of a few hundred or thousand points:
 
 * :func:`stl` - seasonal-trend decomposition by loess (Cleveland,
   Cleveland, McRae and Terpenning, 1990).
-* :func:`sequential_changes` - successive change points by the
+* :func:`scored_points`, :func:`sequential_changes` - successive change points by the
   Mann-Whitney rank statistic, restarting after each detection.
 
 The module is shipped to Python workers by value, so workers need no
@@ -15,6 +15,7 @@ installed copy of this package.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -165,26 +166,22 @@ def best_rank_split(r: np.ndarray) -> tuple[int, float]:
     return int(k[i]), float(z[i])
 
 
-def sequential_changes(
-    x: np.ndarray, threshold: float = 3.2, startup: int = 20
-) -> list[tuple[int, int, float]]:
-    """Successive change points, restarting after each detection.
-
-    A segment starts at point a.  For t from a + startup - 1 upward the
-    segment a..t is scored with :func:`best_split`; when the score exceeds
-    ``threshold`` the change is reported as ``(split, t, statistic)``
-    (0-based index of the last point before the change, 0-based detection
-    point), the segment restarts just after the split and scanning resumes at
-    ``max(t + 1, a + startup - 1)``.
+def scored_points(
+    x: np.ndarray, threshold: Callable[[int], float], startup: int = 20
+) -> Iterator[tuple[int, int, int, float, bool]]:
+    """Watch a series point by point, restarting after each change.
+
+    A segment starts at point a.  For t from a + startup - 1 upward the n points
+    a..t are scored with :func:`best_split` and ``(t, n, split, statistic, is_change)``
+    is yielded (0-based; ``split`` is the last point before the change).  When the
+    score exceeds ``threshold(n)`` the segment restarts just after the split and
+    scanning resumes at ``max(t + 1, a + startup - 1)``.
     """
     x = np.asarray(x, dtype=float)
-    n = len(x)
-    out: list[tuple[int, int, float]] = []
-    a = 0
-    t = a + startup - 1
-    ranks = np.empty(n)  # of the points a .. known-1 among themselves
+    a, t = 0, startup - 1
+    ranks = np.empty(len(x))  # of the points a .. known-1 among themselves
     known = 0
-    while t < n:
+    while t < len(x):
         if known <= a:
             ranks[a : t + 1] = midranks(x[a : t + 1])
             known = t + 1
@@ -193,14 +190,39 @@ def sequential_changes(
             ranks[a:known] += larger + 0.5 * equal
             ranks[known] = known - a + 1 - np.count_nonzero(larger) - 0.5 * np.count_nonzero(equal)
             known += 1
-        if t - a >= 3:
+        n = t - a + 1
+        if n >= 4:
             k, z = best_rank_split(ranks[a : t + 1])
-            if z > threshold:
-                split = a + k - 1
-                out.append((split, t, z))
-                a = split + 1
+            changed = z > threshold(n)
+            yield t, n, a + k - 1, z, changed
+            if changed:
+                a, known = a + k, 0
                 t = max(t + 1, a + startup - 1)
-                known = 0
                 continue
         t += 1
+
+
+def sequential_changes(
+    x: np.ndarray, threshold: float = 3.2, startup: int = 20
+) -> list[tuple[int, int, float]]:
+    """Successive change points ``(split, t, statistic)`` of :func:`scored_points` at one threshold."""
+    found = scored_points(x, lambda n: threshold, startup)
+    return [(split, t, z) for t, _, split, z, changed in found if changed]
+
+
+def random_statistics(rng: np.random.Generator, series: int, longest: int, startup: int) -> np.ndarray:
+    """The best split's statistic after each point of random series without ties.
+
+    One row per series and one column per length from ``startup`` to ``longest``.
+    """
+    x = rng.random((series, longest), dtype=np.float32)
+    off = np.zeros((series, longest), np.float32)  # S(k) - k(n+1)/2 for the first k of n points
+    k = np.arange(1, longest + 1, dtype=np.float32)
+    out = np.empty((series, longest - startup + 1), np.float32)
+    for n in range(1, longest + 1):
+        # a new point lifts the ranks of the larger ones before it; the sum of all ranks is known
+        off[:, : n - 1] += np.cumsum(x[:, : n - 1] > x[:, n - 1 : n], axis=1, dtype=np.float32) - k[: n - 1] / 2
+        if n >= startup:
+            weight = 1 / np.sqrt(k[1 : n - 2] * (n - k[1 : n - 2]) * np.float32((n + 1) / 12))
+            out[:, n - startup] = (np.abs(off[:, 1 : n - 2]) * weight).max(axis=1)
     return out

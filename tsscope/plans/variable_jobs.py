@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsscope.functions.aggregates import stable_means
-from tsscope.functions.buckets import bucket
+from tsscope.functions.buckets import bucket, month_key, to_day
 from tsscope.functions.predicates import finite
 from tsscope.operators import anomalies, changepoints, incidents
-from tsscope.operators.compare import correlations
+from tsscope.operators.compare import change_attribution, correlations
 from tsscope.operators.current import current_readings
 from tsscope.operators.revisions import revised_means
 from tsscope.operators.series import fill_calendar
@@ -23,15 +23,21 @@ from tsscope.sources.catalog import active_variables, to_long
 from tsscope.sources.tables import read_table
 
 SERIES_KEYS = ["source_id", "label"]
+#: Days without a change for which thresholds are simulated; longer stretches use the last one.
+LONGEST_WATCHED = 800
 
 
-def current_means(spark: SparkSession, base: str, freq: str = "day") -> DataFrame:
-    """``(source_id, label, ts_index, value)``: mean of finite values per bucket over current readings."""
+def current_values(spark: SparkSession, base: str) -> DataFrame:
+    """``(source_id, label, ts, value)``: every finite value of current readings."""
     obs = read_table(spark, base, "observations")
     variables = active_variables(read_table(spark, base, "variable_catalog"), obs)
-    long = to_long(current_readings(obs), variables, ids=("source_id", "ts")).where(finite(F.col("value")))
-    long = long.select(*SERIES_KEYS, bucket(F.col("ts"), freq).alias("ts_index"), "value")
-    return stable_means(long, [*SERIES_KEYS, "ts_index"]).drop("n")
+    return to_long(current_readings(obs), variables, ids=("source_id", "ts")).where(finite(F.col("value")))
+
+
+def current_means(spark: SparkSession, base: str, freq: str = "day") -> DataFrame:
+    """``(source_id, label, ts_index, value)``: mean of finite values per bucket over current readings."""
+    values = current_values(spark, base).withColumn("ts_index", bucket(F.col("ts"), freq))
+    return stable_means(values, [*SERIES_KEYS, "ts_index"]).drop("n")
 
 
 def monthly_split_significance(spark: SparkSession, base: str) -> DataFrame:
@@ -67,3 +73,16 @@ def regular_daily_means(spark: SparkSession, base: str) -> DataFrame:
 def variable_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Correlation of the daily means of every two variables of a feed."""
     return correlations(current_means(spark, base), ["source_id"]).withColumnRenamed("n", "n_days")
+
+
+def mean_change_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """What each feed adds to every monthly change of a variable's overall mean, by its values and by its share."""
+    months = current_values(spark, base).withColumn("month", F.trunc(to_day(F.col("ts")), "month"))
+    effects = change_attribution(stable_means(months, ["label", "month", "source_id"]), "source_id", ["label"])
+    return effects.select("label", month_key(F.col("month")).alias("ts_index"), "source_id", "value_effect", "share_effect")
+
+
+def calibrated_change_watch(spark: SparkSession, base: str) -> DataFrame:
+    """Every daily mean watched for level changes; random series would raise one false alarm in 500 days."""
+    thresholds = changepoints.false_alarm_thresholds(spark, rate=1 / 500, longest=LONGEST_WATCHED)
+    return changepoints.watch(current_means(spark, base), SERIES_KEYS, thresholds)
