@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tsscope.plans import backfill_jobs, ingest_jobs
-from tsscope.plans.workspace import newest_run, table_dir
+from tsscope.plans.workspace import table_dir
+from tsscope.sources.stored_table import StoredTable
 
 NEWEST = """SELECT source_id, ts, COLUMNS('score_var[1-9]') FROM '{}/observations.parquet'
             QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY received_at DESC, file_name DESC) = 1"""
@@ -45,7 +46,7 @@ def test_backfilled_means_equal_plain_python(spark, odd, values):
     assert all(got[k][:2] == v[:2] and math.isclose(got[k][2], v[2], rel_tol=1e-9, abs_tol=1e-9) for k, v in expected.items())
 
     # every rejected line has its reason, and a rerun gives the same tables
-    quarantine = lambda: sorted(map(tuple, newest_run(spark, table_dir(spark, "backfill_quarantine", odd)).collect()))
+    quarantine = lambda: sorted(map(tuple, StoredTable(spark, table_dir(spark, "backfill_quarantine", odd)).read().collect()))
     first = quarantine()
     assert {r[3] for r in first} >= {r["reason"] for r in ingest_jobs.rejected_lines(spark, odd).collect()}
     assert {tuple(r)[:3]: tuple(r)[3:] for r in backfill_jobs.backfilled_means(spark, odd).collect()} == got

@@ -1,8 +1,9 @@
-"""Current readings, keyed tables and the series store."""
+"""Current readings, stored tables and the series store."""
 
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tsscope.operators.current import current_readings, merge_deliveries
@@ -10,7 +11,7 @@ from tsscope.operators.store import STORE_KEYS, refresh_touched, store_rows, tou
 from tsscope.plans.quality_jobs import merge_into_current
 from tsscope.plans.store_jobs import open_store
 from tsscope.sources.catalog import active_variables
-from tsscope.sources.keyed_table import KeyedTable
+from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
 
@@ -33,22 +34,31 @@ def test_merge_is_order_free_and_idempotent(spark, odd, scratch):
     whole = _rows(current_readings(obs))
     early = obs.where(F.col("received_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
     assert _rows(merge_deliveries(current_readings(early), obs)) == whole
-    table = KeyedTable(spark, f"{scratch}/current", ["obs_id"])
+    table = StoredTable(spark, f"{scratch}/current", ["obs_id"])
     merge_into_current(table, early)
     merge_into_current(table, obs)
-    assert _rows(table.read().select(*obs.columns)) == whole
-    assert merge_into_current(table, obs).count() == 0
+    assert _rows(table.read()) == whole
+    assert _rows(merge_into_current(table, obs)) == whole
 
 
-def test_keyed_table_upsert_delete_replace(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/kt", ["k"])
+def test_stored_table_upsert_and_replace(spark, scratch):
+    t = StoredTable(spark, f"{scratch}/t", ["k"])
     assert t.read() is None
     t.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    before = t.read()
     t.upsert(spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"))
-    t.delete_keys(spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([], "k int, v string"))
-    assert _rows(t.read()) == [(2, "c"), (3, "d")]
-    t.replace(spark.createDataFrame([(9, "z")], "k int, v string"))
-    assert _rows(t.read()) == [(9, "z")]
+    assert _rows(t.read()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert _rows(before) == [(1, "a"), (2, "b")]  # a reader keeps what it began with
+    assert _rows(t.replace(spark.createDataFrame([], "k int, v string"))) == _rows(t.read()) == []
+
+
+def test_lost_writes_do_not_count(spark, scratch):
+    t = StoredTable(spark, f"{scratch}/t", ["k"])
+    t.replace(spark.range(3).withColumnRenamed("id", "k"))
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id = 8, raise_error('lost'), id) AS k")
+    with pytest.raises(Exception, match="lost"):
+        t.replace(failing)
+    assert t.read().count() == 3
 
 
 def test_late_merge_equals_full_refresh(spark, odd, scratch):
@@ -70,22 +80,3 @@ def test_late_merge_equals_full_refresh(spark, odd, scratch):
     for key, value in written.items():
         assert _close(value, full.get(key)) or (value is None and key in old and key not in full)
     assert all(_close(old[k], full[k]) for k in full if k in old and k not in written)
-
-
-def test_compact_keeps_rows(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/kc", ["k"])
-    for i in range(4):
-        t.upsert(spark.createDataFrame([(i, "a"), (i + 1, f"b{i}")], "k int, v string"))
-    before = _rows(t.read())
-    t.compact()
-    assert _rows(t.read()) == before == [(0, "a"), (1, "a"), (2, "a"), (3, "a"), (4, "b3")]
-
-
-def test_two_writers_of_one_version_never_mix(spark, scratch):
-    first = KeyedTable(spark, f"{scratch}/race", ["k"])
-    second = KeyedTable(spark, f"{scratch}/race", ["k"])
-    second._commits = lambda: {}  # a writer that has not seen the other commit yet
-    first.replace(spark.createDataFrame([(1, "a"), (2, "a")], "k int, v string"))
-    second.replace(spark.createDataFrame([(1, "b"), (3, "b")], "k int, v string"))
-    rows = _rows(first.read())
-    assert rows in ([(1, "a"), (2, "a")], [(1, "b"), (3, "b")])

@@ -12,7 +12,8 @@ from tsscope.operators.changepoints import split_significance
 from tsscope.operators.compare import correlations
 from tsscope.operators.series import fill_calendar
 from tsscope.plans import variable_jobs
-from tsscope.plans.workspace import newest_run, table_dir, write_run
+from tsscope.plans.workspace import table_dir
+from tsscope.sources.stored_table import StoredTable
 
 
 def day(n):
@@ -75,13 +76,10 @@ def test_events_count_each_member_once(spark):
                    (3, "V", 3): (3, 1, 3, 3), (4, "V", 3): (5, 3, 3, 3), (5, "V", 8): (8, 1, 8, 1), (9, "W", 2): (2, 1, 2, 1)}
 
 
-def test_a_rerun_replaces_the_table(spark, scratch, sf0001):
-    write_run(spark.range(3), f"{scratch}/t")
-    write_run(spark.range(5), f"{scratch}/t")
-    assert newest_run(spark, f"{scratch}/t").count() == 5
+def test_a_rerun_replaces_the_table(spark, sf0001):
     first = variable_jobs.anomaly_event_table(spark, sf0001).collect()
     variable_jobs.anomaly_event_table(spark, sf0001)
-    assert sorted(newest_run(spark, table_dir(spark, "anomaly_events", sf0001)).collect()) == sorted(first)
+    assert sorted(StoredTable(spark, table_dir(spark, "anomaly_events", sf0001)).read().collect()) == sorted(first)
 
 
 def test_incidents_meet_readings_by_source_and_period(spark, sf0001):

@@ -15,9 +15,10 @@ from tsscope.functions.predicates import finite, not_nan
 from tsscope.operators.anomalies import rolling_residual_outliers
 from tsscope.operators.current import current_readings
 from tsscope.plans.variable_jobs import SERIES_KEYS
-from tsscope.plans.workspace import table_dir, write_run
+from tsscope.plans.workspace import table_dir
 from tsscope.sources.catalog import active_variables, to_long
 from tsscope.sources.csv_exports import RAW_LINES_SCHEMA, classify_lines, quarantine, readings
+from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
 DAY_KEYS = [*SERIES_KEYS, "ts_index"]
@@ -52,12 +53,12 @@ def backfilled_means(spark: SparkSession, base: str) -> DataFrame:
     try:
         stray = with_source(classified.where("reason IS NULL"), sources).where("source_id IS NULL")
         rejected = quarantine(classified).unionByName(quarantine(stray.withColumn("reason", F.lit("unknown_source"))))
-        write_run(rejected, table_dir(spark, "backfill_quarantine", base))
+        StoredTable(spark, table_dir(spark, "backfill_quarantine", base)).replace(rejected)
         exported = with_source(readings(classified), sources).where("source_id IS NOT NULL")
         parts = {"exported": F.col("exported"), "all": F.lit(True)}
         means = stable_means(_all_values(spark, base, exported), DAY_KEYS, parts=parts).where(not_nan(F.col("value_all")))
         series = means.select(*DAY_KEYS, (F.col("n_all") - F.col("n_exported")).alias("n_loaded"), "n_exported", F.col("value_all").alias("value"))
-        return write_run(series, table_dir(spark, "backfilled_series", base))
+        return StoredTable(spark, table_dir(spark, "backfilled_series", base)).replace(series)
     finally:
         classified.unpersist()
 
@@ -90,4 +91,4 @@ def backfill_preview(spark: SparkSession, base: str) -> DataFrame:
     lines = classify_lines(read_table(spark, base, "raw_lines", RAW_LINES_SCHEMA))
     exported = with_source(readings(lines), read_table(spark, base, "sources")).where("source_id IS NOT NULL")
     preview = changed_flags(_all_values(spark, base, exported).where(finite(F.col("value"))))
-    return write_run(preview, table_dir(spark, "backfill_preview", base))
+    return StoredTable(spark, table_dir(spark, "backfill_preview", base)).replace(preview)

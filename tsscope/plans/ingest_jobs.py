@@ -18,7 +18,7 @@ from tsscope.sources.csv_exports import (
     readings,
     text_day,
 )
-from tsscope.sources.keyed_table import KeyedTable
+from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
 
@@ -58,15 +58,13 @@ def load_exports(spark: SparkSession, base: str) -> DataFrame:
     """Parse all delivered lines: write readings and quarantined lines, return the readings.
 
     The line table is read once and classified once (cached for the two
-    writes).  Readings are upserted into a table keyed by
-    ``(file_name, line_no)``, so loading the same files again adds no rows.
+    writes).  Both tables are made anew from all files, so loading the same
+    files again adds no rows.
     """
     classified = classify_lines(read_table(spark, base, "raw_lines", RAW_LINES_SCHEMA)).persist()
     try:
         out = table_dir(spark, "csv_exports", base)
-        KeyedTable(spark, f"{out}/quarantine", ["file_name", "line_no"]).upsert(quarantine(classified))
-        table = KeyedTable(spark, f"{out}/readings", ["file_name", "line_no"])
-        table.upsert(readings(classified))
-        return table.read()
+        StoredTable(spark, f"{out}/quarantine").replace(quarantine(classified))
+        return StoredTable(spark, f"{out}/readings").replace(readings(classified))
     finally:
         classified.unpersist()

@@ -7,18 +7,15 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsscope.operators.incidents import FEATURES, day_features, incident_pipeline, label_days, score
 from tsscope.plans.workspace import table_dir
-from tsscope.sources.keyed_table import KeyedTable
+from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
-MODEL_NAME = "incident"
-
-HOLDOUT_FRACTION = 0.25
-SEED = 17
+HELD_OUT = 4  # one source in so many is held out, so no incident has days on both sides
 
 
 def labelled_days(spark: SparkSession, base: str) -> DataFrame:
@@ -26,25 +23,28 @@ def labelled_days(spark: SparkSession, base: str) -> DataFrame:
     return label_days(days, read_table(spark, base, "incidents"))
 
 
-def _registry(spark: SparkSession, base: str) -> KeyedTable:
-    """Saved models by name: the path of the latest fit and when it was made."""
-    return KeyedTable(spark, f"{table_dir(spark, 'incident_model', base)}/registry", ["name"])
+def _is_held_out() -> Column:
+    return F.pmod(F.xxhash64("source_id"), F.lit(HELD_OUT)) == 0
+
+
+def _registry(spark: SparkSession, base: str) -> StoredTable:
+    """The path of the latest fit and when it was made."""
+    return StoredTable(spark, f"{table_dir(spark, 'incident_model', base)}/registry")
 
 
-def _save(spark: SparkSession, base: str, model: PipelineModel) -> str:
+def _fit(spark: SparkSession, base: str, days: DataFrame) -> PipelineModel:
+    """Train on the sources that aren't held out, and save the model as the latest."""
+    model = incident_pipeline().fit(days.where(~_is_held_out()))
     path = f"{table_dir(spark, 'incident_model', base)}/model-{uuid.uuid4().hex[:10]}"
     model.write().save(path)
-    _registry(spark, base).upsert(spark.createDataFrame(
-        [(MODEL_NAME, path, dt.datetime.now())], "name string, path string, trained_at timestamp_ntz"
-    ))
-    return path
+    _registry(spark, base).replace(spark.createDataFrame([(path, dt.datetime.now())], "path string, trained_at timestamp_ntz"))
+    return model
 
 
 def latest_model(spark: SparkSession, base: str) -> PipelineModel | None:
     """The most recently trained incident model for these tables, if any."""
     saved = _registry(spark, base).read()
-    row = saved.where(saved["name"] == MODEL_NAME).first() if saved is not None else None
-    return PipelineModel.load(row["path"]) if row is not None else None
+    return PipelineModel.load(saved.first()["path"]) if saved is not None else None
 
 
 def _auc(df: DataFrame) -> float | None:
@@ -56,7 +56,7 @@ def _auc(df: DataFrame) -> float | None:
 
 
 def train_incident_model(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the incident model on three quarters of the labelled days; report held-out quality.
+    """Fit the incident model on three quarters of the sources; report its quality on the others.
 
     The fitted pipeline is saved under the shared folder.  Returns one row
     per metric (``n_train``, ``n_holdout``, ``positives``, ``auc_train``,
@@ -64,9 +64,8 @@ def train_incident_model(spark: SparkSession, base: str) -> DataFrame:
     """
     data = labelled_days(spark, base).persist()
     try:
-        train, holdout = data.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
-        model = incident_pipeline().fit(train)
-        _save(spark, base, model)
+        train, holdout = data.where(~_is_held_out()), data.where(_is_held_out())
+        model = _fit(spark, base, data)
         train_scored = score(model, train).withColumn("probability", F.col("probability").cast("double"))
         hold_scored = score(model, holdout).withColumn("probability", F.col("probability").cast("double"))
         lr = model.stages[-1]
@@ -87,13 +86,12 @@ def incident_risk(spark: SparkSession, base: str) -> DataFrame:
     """Probability of an incident for every source day, ranked within each source (1 = riskiest).
 
     Uses the latest model trained by :func:`train_incident_model`; when none
-    exists yet, one is trained on all labelled days and saved first.
+    exists yet, the same one is trained and saved first.
     """
     data = labelled_days(spark, base)
     model = latest_model(spark, base)
     if model is None:
-        model = incident_pipeline().fit(data)
-        _save(spark, base, model)
+        model = _fit(spark, base, data)
     scored = score(model, data)
     rank = F.row_number().over(Window.partitionBy("source_id").orderBy(F.col("probability").desc(), "ts_index"))
     return scored.select(

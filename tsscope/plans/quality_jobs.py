@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tsscope.operators.current import current_readings
+from tsscope.operators.current import current_readings, merge_deliveries
 from tsscope.operators.quality import arrival_lateness, day_gaps, redelivery_report, value_quality
 from tsscope.plans.workspace import job_dir, table_dir, write_table
 from tsscope.sources.catalog import active_variables
-from tsscope.sources.keyed_table import KeyedTable
+from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
 
@@ -35,22 +35,13 @@ def arrival_lateness_daily(spark: SparkSession, base: str) -> DataFrame:
     return arrival_lateness(read_table(spark, base, "observations"))
 
 
-def merge_into_current(table: KeyedTable, arriving: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Upsert deliveries into a current-readings table; returns the rows that changed.
+def merge_into_current(table: StoredTable, arriving: DataFrame) -> DataFrame:
+    """Merge deliveries into a current-readings table and return it.
 
-    Only readings named in ``arriving`` are read back from the table (or
-    ``previous`` holds them already); a reading changes when a delivery wins
-    on ``(received_at, file_name)``.
+    Merging deliveries that it already holds changes no row.
     """
-    existing = table.read() if previous is None else previous
-    if existing is None:
-        changed = current_readings(arriving)
-    else:
-        touched = existing.join(arriving.select("obs_id").distinct(), "obs_id", "left_semi")
-        merged = current_readings(touched.unionByName(arriving.select(*existing.columns)))
-        changed = merged.subtract(touched)
-    table.upsert(changed)
-    return changed
+    before = table.read()
+    return table.replace(current_readings(arriving) if before is None else merge_deliveries(before, arriving))
 
 
 def current_readings_table(spark: SparkSession, base: str) -> DataFrame:
@@ -60,6 +51,4 @@ def current_readings_table(spark: SparkSession, base: str) -> DataFrame:
     then the greatest ``file_name``.  Rerunning merges nothing new.
     """
     obs = read_table(spark, base, "observations")
-    table = KeyedTable(spark, table_dir(spark, "current_readings", base), ["obs_id"])
-    merge_into_current(table, obs)
-    return table.read().select(*obs.columns)
+    return merge_into_current(StoredTable(spark, table_dir(spark, "current_readings", base)), obs)

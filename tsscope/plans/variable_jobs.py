@@ -18,8 +18,9 @@ from tsscope.operators.compare import change_attribution, correlations
 from tsscope.operators.current import current_readings
 from tsscope.operators.revisions import revised_means
 from tsscope.operators.series import fill_calendar
-from tsscope.plans.workspace import table_dir, write_run
+from tsscope.plans.workspace import table_dir
 from tsscope.sources.catalog import active_variables, to_long
+from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
 SERIES_KEYS = ["source_id", "label"]
@@ -62,7 +63,7 @@ def anomaly_event_table(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days that stand out from their centred 7-day mean, with the feeds that share them; table written."""
     flagged = anomalies.rolling_residual_outliers(current_means(spark, base), SERIES_KEYS, window=7, k=3.0)
     events = anomalies.anomaly_events(flagged, "source_id", ["label"]).withColumnRenamed("n_members", "n_sources")
-    return write_run(events, table_dir(spark, "anomaly_events", base))
+    return StoredTable(spark, table_dir(spark, "anomaly_events", base)).replace(events)
 
 
 def regular_daily_means(spark: SparkSession, base: str) -> DataFrame:

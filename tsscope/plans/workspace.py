@@ -5,19 +5,17 @@ machine-local temporary folder, so tables and streaming checkpoints survive
 the loss of any executor.  One-off outputs (reports) go to a fresh folder
 per run; lasting tables (current readings, the series store, scan tables,
 models) live at a fixed folder per source of tables and change only through
-keyed-table commits or, for tables that are made anew each time, as a new run
-beside the earlier ones.  Nothing is ever deleted.
+new runs beside the earlier ones.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_LAYOUT = 2  # layout of keyed tables (commit log with write ids)
+TABLE_LAYOUT = 3  # a folder for each write of a table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,18 +50,3 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def write_run(df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as the whole new content of a table with one writer, and return it read back.
-
-    Each run has a folder of its own, so readers see the one before until this is complete.
-    """
-    return write_table(df, f"{table}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
-
-
-def newest_run(spark: SparkSession, table: str) -> DataFrame:
-    """The table's content as its last complete run left it."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/run-*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
