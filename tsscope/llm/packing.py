@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the byte-level BPE vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's special token, one id wherever it stands in a text.
+_SPECIAL, _SPECIAL_ID = "<|endoftext|>", 50256
+#: Runs of blanks, some of them no-break or the like, can be one token across words.
+_BLANKS = re.compile(r"  | [^\S\n]|[^\S\n] ")
 _REMEMBERED = 400_000  # words
 
 
@@ -31,17 +36,17 @@ class WordEncoder(dict):
 
     The vocabulary never joins a word to the blank-separated word before it, so
     a text's ids are those of its words, each with its leading blank.  Texts
-    with runs of blanks are encoded whole.
+    with runs of blanks or the special token are encoded whole.
     """
 
     def __init__(self, ranks_file: str):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={_SPECIAL: _SPECIAL_ID})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -50,7 +55,7 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        if "  " in text:
+        if _SPECIAL in text or _BLANKS.search(text):
             return self.ids(text)
         first, *rest = text.split(" ")
         return self.ids(first) + b"".join(map(self.__getitem__, rest))
