@@ -22,38 +22,44 @@ from tsscope.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.2
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows get a number of their own, so repeated or missing ids do no harm."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def _whole(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``doc`` beside their text and a number of their own.
+
+    So no column of the documents meets those of an operator, and repeated or
+    missing ids do no harm.
+    """
+    return docs.select(F.struct("*").alias("doc"), "text", F.monotonically_increasing_id().alias("_row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps documents in a language that the corpus labels; those without letters or in none of them go."""
-    filters = train_filters(docs, "text", "lang")
-    found = identify(docs.withColumn("_text", F.col("text")), filters, "_text", docs.columns)
+    found = identify(_whole(docs), train_filters(docs, "text", "lang"), "text", ["doc"])
     keep = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(keep).select(*docs.columns)
+    return found.where(keep).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    numbered = _numbered(docs)
-    groups = near_duplicates(numbered, "_row", "text", shingle=3, max_bits=2)
+    rows = _whole(docs)
+    groups = near_duplicates(rows, "_row", "text", shingle=3, max_bits=2)
     surplus = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
-    return numbered.join(surplus, "_row", "left_anti").select(*docs.columns)
+    return rows.join(surplus, "_row", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    numbered = _numbered(docs)
-    leaks = find_leaks(numbered, "_row", "text", read_table(spark, base, "benchmark"), "item_id", "text")
-    return numbered.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    rows = _whole(docs)
+    leaks = find_leaks(rows, "_row", "text", read_table(spark, base, "benchmark"), "item_id", "text")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replaces personal data in the texts by its kind and keeps ``n_chars`` in step."""
-    clean = redact(docs, "text")
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+    clean = redact(_whole(docs).drop("_row"), "text")
+    doc = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(doc.alias("doc")).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
