@@ -29,7 +29,7 @@ TOP_TERMS = 10
 #: Columns of the matrix in one block, and rows and columns of a leaf of its tree.
 BLOCK_TERMS, LEAF = 4096, 8
 #: Counts that a task holds before it passes them on, and bytes of a text that it splits at once.
-_HELD, _PIECE = 400_000, 1 << 20
+_HELD, _PIECE = 200_000, 1 << 20
 #: Maps A-Z to a-z and everything in ASCII but letters to a space.
 _LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
