@@ -47,7 +47,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str, text: str, keep: Sequence[str
 
     sizes = rows.select(chars.alias("chars"), beginning.alias("beginning")).checkpoint()
     shared_length = sizes.groupBy("chars").count().where("count > 1")
-    alike = sizes.join(shared_length, "chars", "left_semi").groupBy("chars", "beginning").count().where("count > 1")
+    alike = sizes.groupBy("chars", "beginning").count().where("count > 1").join(shared_length, "chars", "left_semi")
     bits = _SEGMENT
     groups = alike.count()
     while bits < min(MOST_BITS, groups * BITS_PER_GROUP):
@@ -63,8 +63,9 @@ def exact_duplicates(docs: DataFrame, doc_id: str, text: str, keep: Sequence[str
     content = F.when(_is_marked(F.col("bitmap"), F.col("bit")), F.sha2(F.col("text").cast("binary"), 256)).otherwise(alone)
     hashed = looked_up.select("doc", "id", F.monotonically_increasing_id().alias("row"), content.alias("content")).checkpoint()
 
+    # written, so that the join below deals out its own rows and can split a large group
     first = F.min(F.struct(F.isnull("id").alias("last"), "id", "row"))
-    copies = hashed.groupBy("content").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
+    copies = hashed.groupBy("content").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1").checkpoint()
     return hashed.join(copies, "content", "left").select(
         "doc.*",
         F.when(F.isnull("size"), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
