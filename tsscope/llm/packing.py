@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The vocabulary's special token, one id wherever it stands in a text.
 _SPECIAL, _SPECIAL_ID = "<|endoftext|>", 50256
-#: Runs of blanks, some of them no-break or the like, can be one token across words.
-_BLANKS = re.compile(r"  | [^\S\n]|[^\S\n] ")
+#: Blanks next to each other or to a no-break one can be a token across words.
+_BLANKS = ("  ", "\xa0")
 _REMEMBERED = 400_000  # words
 
 
@@ -46,16 +46,17 @@ class WordEncoder(dict):
         self._encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={_SPECIAL: _SPECIAL_ID})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids = self._encoding.encode(text, allowed_special="all") if _SPECIAL in text else self._encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[word] = found = self.ids(" " + word)
+        self[word] = found = array("I", self._encoding.encode_ordinary(" " + word)).tobytes()
         return found
 
     def encode(self, text: str) -> bytes:
-        if _SPECIAL in text or _BLANKS.search(text):
+        if _SPECIAL in text or any(blanks in text for blanks in _BLANKS):
             return self.ids(text)
         first, *rest = text.split(" ")
         return self.ids(first) + b"".join(map(self.__getitem__, rest))
