@@ -15,7 +15,7 @@ from tsscope.plans.workspace import table_dir
 from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
-HELD_OUT = 4  # one source in so many is held out, so no incident has days on both sides
+HELD_OUT = 4  # one source id in so many is held out, so no incident has days on both sides
 
 
 def labelled_days(spark: SparkSession, base: str) -> DataFrame:
@@ -24,7 +24,7 @@ def labelled_days(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.pmod(F.xxhash64("source_id"), F.lit(HELD_OUT)) == 0
+    return F.pmod("source_id", F.lit(HELD_OUT)) == 0
 
 
 def _registry(spark: SparkSession, base: str) -> StoredTable:
