@@ -1,16 +1,20 @@
 """Approximate nearest neighbours by cross-polytope hashing with multiprobe tables.
 
 A pseudo-rotation (random signs and a fast Hadamard transform, three times)
-turns each vector; its bucket is the nearest signed axis, which is the largest
-coordinate.  Every table has its own rotation.  A query probes its nearest
-axes in every table and the vectors found there are ranked by their exact inner
-product.
+turns each vector; the nearest signed axis is its largest coordinate.  A cell of
+a table is a pair of such axes from two rotations, together with the vector's
+length in steps of half a power of two.  A query probes the cells where its own
+two coordinates add up to enough for a near vector, and the vectors found there
+are ranked by their exact inner product.  What is enough follows from the number
+of vectors and their lengths, so the share of vectors that a query ranks falls
+as the table grows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,7 @@ from tsscope.plans.workspace import job_dir, write_table
 
 #: Most vectors and most queries that one task ranks at a time.
 CELL = 4096
+_NORMAL = NormalDist()
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -34,11 +39,11 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(width)
 
 
-def signed_axes(x: np.ndarray, table: int) -> np.ndarray:
+def signed_axes(x: np.ndarray, rotation: int) -> np.ndarray:
     """Coordinates of rotated vectors along all axes and their opposites."""
     width = 1 << max(0, x.shape[1] - 1).bit_length()
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
-    rng = np.random.default_rng([table, width])
+    rng = np.random.default_rng([rotation, width])
     for _ in range(3):
         x = hadamard(x * rng.choice([-1.0, 1.0], width))
     return np.concatenate([x, -x], axis=1)
@@ -51,86 +56,199 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(wide, lambda v: v != 0), F.lit(False))
 
 
+def least_sums(
+    size: int, lengths: np.ndarray, longest: np.ndarray, counts: np.ndarray, k: int, tables: int, recall: float
+) -> np.ndarray:
+    """How much a unit query's two coordinates must add up to, for each band of lengths.
+
+    A vector that is just near enough to be among the ``k`` nearest is then
+    found in one of the tables with probability ``recall``, nearer ones more
+    often.  How near that is follows from vectors of the bands' mean ``lengths``
+    and ``counts`` that point in any direction.
+    """
+    low, high = 0.0, float(lengths.max())
+    for _ in range(60):
+        middle = (low + high) / 2
+        nearer = sum(n * _NORMAL.cdf(-middle * math.sqrt(size) / length) for n, length in zip(counts, lengths))
+        low, high = (middle, high) if nearer > k else (low, middle)
+    cosine = np.minimum(low / longest, 1)
+    width = 1 << max(0, size - 1).bit_length()
+    largest = _NORMAL.inv_cdf((2 * width - 0.375) / (2 * width + 0.25))  # of all coordinates, on average
+    margin = _NORMAL.inv_cdf((1 - recall) ** (1 / tables))
+    return (2 * largest * cosine + margin * np.sqrt(2 * (1 - cosine**2))) / math.sqrt(width)
+
+
+def _probes(first: np.ndarray, second: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of axes whose coordinates add up to ``least`` or more, by first axis."""
+    order = np.argsort(-second, kind="stable")
+    counts = np.searchsorted(-second[order], first - least, side="right")
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(np.arange(len(first)), counts), order[place]
+
+
+def _ranker(k: int, dtype: type):
+    """Ranks the vectors in the cells that each query probes (no cells given: all of them)."""
+
+    def rank(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})]
+        if len(found) and len(queries):
+            found = found.sort_values("cell")
+            stacked = lambda part: np.frombuffer(b"".join(part["v"]), dtype).reshape(len(part), -1).astype(float)
+            x, asked, cell = stacked(found), stacked(queries), found["cell"].to_numpy()
+            ids, asking = found["id"].to_numpy(), queries["id"].to_numpy()
+            pending, size = [], 0
+            for q, cells in enumerate(queries["cells"]):
+                if cells is None:
+                    at = np.arange(len(ids))
+                else:
+                    cells = np.frombuffer(cells, np.int64)
+                    start = np.searchsorted(cell, cells)
+                    n = np.searchsorted(cell, cells, side="right") - start
+                    at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                at = at[ids[at] != asking[q]]
+                pending.append((q, at))
+                size += len(at) * x.shape[1]
+                if size > 1 << 22 or q == len(queries) - 1:
+                    of = np.repeat([p[0] for p in pending], [len(p[1]) for p in pending])
+                    at = np.concatenate([p[1] for p in pending])
+                    scores = np.einsum("ij,ij->i", asked[of], x[at])  # row by row, so equal vectors score the same
+                    order = np.lexsort((ids[at], -scores, of))
+                    order = order[np.arange(len(of)) - np.searchsorted(of, of) < k]
+                    out.append(pd.DataFrame({"query_id": asking[of[order]], "vec_id": ids[at[order]], "score": scores[order]}))
+                    pending, size = [], 0
+        return pd.concat(out)
+
+    return rank
+
+
 def nearest(
-    vectors: DataFrame, vec_id: str, vector: str, is_query: Column, k: int = 20, tables: int = 4, probes: float = 0.22,
+    vectors: DataFrame, vec_id: str, vector: str, is_query: Column, k: int = 20, tables: int = 8, recall: float = 0.9,
     enough: int = 2000,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query row.
 
     Candidates are all other rows of the same length.  ``score`` is the inner
-    product in double precision; ties go to the smaller id.  A query probes the
-    share ``probes`` of the axes in each table, or more where that share of the
-    table would give fewer than ``enough`` vectors, so small tables are searched
-    whole.  Rows whose vector is null, empty, zero or not finite take no part;
-    of rows that repeat an id, the nearest counts.
+    product in double precision; ties go to the smaller id.  The last of the
+    ``k`` nearest is found with probability ``recall``, the others more often.
+    Up to ``enough`` vectors are searched whole, and so is the table for queries
+    that find fewer than ``k`` vectors in their cells.  Rows whose vector is
+    null, empty, zero or not finite take no part; of rows that repeat an id, the
+    nearest counts.
     """
     spark = vectors.sparkSession
+    dtype = np.float32 if vectors.schema[vector].dataType.simpleString() == "array<float>" else np.float64
     rows = vectors.where(_usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("q")
     )
-    count = rows.count()
-    share = min(1.0, max(probes, enough / max(count, 1)))
 
-    def hashed(find_all: bool):
+    def by_size(frame: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarray]]:
+        for size, part in frame.groupby(frame["v"].map(len)):
+            yield size, part, np.stack(part["v"].to_numpy())
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for size, part, x in by_size(frame):
+                sums[size] = sums.get(size, 0) + np.append(x.sum(0), len(x))
+        for size, total in sums.items():
+            yield pd.DataFrame({"size": size, "place": np.arange(size + 1), "total": total})
+
+    # distances from the mean rank vectors for a query as they do from zero, and spread them over more cells
+    centre: dict[int, np.ndarray] = {}
+    sums = rows.select("v").mapInPandas(add_up, "size int, place int, total double").groupBy("size", "place").agg(F.sum("total").alias("total"))
+    for size, part in sums.toPandas().sort_values("place").groupby("size"):
+        centre[size] = part["total"].to_numpy()
+    counts = {size: int(total[-1]) for size, total in centre.items()}
+    centre = {size: total[:-1] / total[-1] for size, total in centre.items()}
+
+    def part_of(table: int, axis: np.ndarray, size: int, axes: int) -> np.ndarray:
+        """Neighbouring first axes share a part of about ``CELL`` vectors."""
+        parts = min(axes, math.ceil(counts[size] / CELL))
+        return table * axes + axis * parts // axes
+
+    def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for size, part, x in by_size(frame):
+                packed = [r.tobytes() for r in x.astype(dtype)]
+                x = x - centre[size]
+                length = np.maximum(np.linalg.norm(x, axis=1), 1e-300)
+                band = np.floor(2 * np.log2(length)).astype(int)
+                parts, cells = [], []
+                for table in range(tables):
+                    first, second = (signed_axes(x, 2 * table + i) for i in (0, 1))
+                    axes, a, b = first.shape[1], first.argmax(1), second.argmax(1)
+                    parts.append(part_of(table, a, size, axes))
+                    cells.append((band * axes + a) * axes + b)
+                yield pd.DataFrame({
+                    "size": size, "band": band, "length": length, "parts": list(np.stack(parts, 1)), "cells": list(np.stack(cells, 1)),
+                    "id": part["id"].to_numpy(), "v": packed,
+                })
+
+    schema = "size int, band int, length double, parts array<int>, cells array<long>, id long, v binary"
+    placed = write_table(rows.select("id", "v").mapInPandas(index, schema), job_dir(spark, "vector-index"))
+    indexed = placed.select("size", "id", "v", F.explode(F.arrays_zip("parts", "cells")).alias("at")).select(
+        "size", F.col("at.parts").alias("part"), F.col("at.cells").alias("cell"), "id", "v"
+    )
+    bands = placed.groupBy("size", "band").agg(F.avg("length").alias("mean"), F.max("length").alias("longest"), F.count("*").alias("n"))
+    least = {
+        size: list(zip(part["band"], least_sums(size, *part[["mean", "longest", "n"]].to_numpy().T, k, tables, recall)))
+        for size, part in bands.toPandas().sort_values("band").groupby("size")
+    }
+
+    def ask(whole: bool):
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for size, part in frame.groupby(frame["v"].map(len)):
-                    x = np.stack(part["v"].to_numpy())
-                    packed = [r.tobytes() for r in x]
-                    for table in range(tables):
-                        axes = signed_axes(x / np.linalg.norm(x, axis=1, keepdims=True), table)
-                        n = math.ceil(share * axes.shape[1]) if find_all else 1
-                        best = np.argsort(-axes, axis=1, kind="stable")[:, :n]
-                        yield pd.DataFrame({
-                            "size": size, "cell": (table * axes.shape[1] + best).ravel(),
-                            "id": np.repeat(part["id"].to_numpy(), n), "v": np.repeat(np.array(packed, object), n),
-                        })
+                for size, part, x in by_size(frame):
+                    found: list[tuple] = []
+                    packed, ids = [r.tobytes() for r in x.astype(dtype)], part["id"].to_numpy()
+                    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+                    for table in range(1 if whole else tables):
+                        first, second = (signed_axes(unit, 2 * table + i) for i in (0, 1))
+                        axes = first.shape[1]
+                        for q in range(len(x)):
+                            if whole:  # every vector is in one part of the first table
+                                found += [(size, p, None, ids[q], packed[q]) for p in np.unique(part_of(0, np.arange(axes), size, axes)).tolist()]
+                                continue
+                            cells, parts = [], []
+                            for band, enough_sum in least[size]:
+                                a, b = _probes(first[q], second[q], enough_sum)
+                                cells.append((band * axes + a) * axes + b)
+                                parts.append(part_of(table, a, size, axes))
+                            cells, parts = np.concatenate(cells), np.concatenate(parts)
+                            found += [(size, p, cells[parts == p].tobytes(), ids[q], packed[q]) for p in np.unique(parts).tolist()]
+                    yield pd.DataFrame(found, columns=["size", "part", "cells", "id", "v"])
 
         return run
 
-    schema = "size int, cell int, id long, v binary"
-    index = write_table(rows.select("id", "v").mapInPandas(hashed(False), schema), job_dir(spark, "vector-index"))
-    asked = write_table(rows.where("q").select("id", "v").mapInPandas(hashed(True), schema), job_dir(spark, "vector-queries"))
-
-    # cells with many vectors or queries are cut into blocks; each query block meets each vector block once
-    blocks = lambda df, name: df.groupBy("size", "cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias(name))
-    cut = blocks(index, "vector_blocks").join(blocks(asked, "query_blocks"), ["size", "cell"])
-    spread = lambda df, own, other: (
-        df.join(cut, ["size", "cell"])
-        .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        .select("size", "cell", "vector_block", "query_block", "id", "v")
-    )
-    key = ["size", "cell", "vector_block", "query_block"]
-
-    def rank(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if not len(found) or not len(queries):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
-        stacked = lambda part: np.frombuffer(b"".join(part["v"]), np.float64).reshape(len(part), -1)
-        ids, asking, x = found["id"].to_numpy(), queries["id"].to_numpy(), stacked(found)
-        out = []
-        for i in range(0, len(queries), 256):
-            scores = stacked(queries.iloc[i : i + 256]) @ x.T
-            scores[asking[i : i + 256, None] == ids] = -np.inf
-            if len(ids) > k:  # everything at least as near as the k-th, ties included
-                least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
-                q, v = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            else:
-                q, v = np.nonzero(scores > -np.inf)
-            order = np.lexsort((ids[v], -scores[q, v], q))
-            q, v = q[order], v[order]
-            place = np.arange(len(q)) - np.searchsorted(q, q)
-            q, v = q[place < k], v[place < k]
-            out.append(pd.DataFrame({"query_id": asking[i + q], "vec_id": ids[v], "score": scores[q, v]}))
-        return pd.concat(out)
-
-    ranked = (
-        spread(index, "vector_block", "query_block").groupBy(*key)
-        .cogroup(spread(asked, "query_block", "vector_block").groupBy(*key))
-        .applyInPandas(rank, "query_id long, vec_id long, score double")
-    )
-    once = ranked.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    key = ["size", "part", "vector_block", "query_block"]
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return once.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k).select(
-        "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"
-    )
+
+    def search(queries: DataFrame, whole: bool) -> DataFrame:
+        asked = write_table(
+            queries.select("id", "v").mapInPandas(ask(whole), "size int, part int, cells binary, id long, v binary"), job_dir(spark, "vector-queries")
+        )
+        # parts with many vectors or queries are cut into blocks; each query block meets each vector block once
+        blocks = lambda df, name: df.groupBy("size", "part").agg(F.ceil(F.count("*") / CELL).cast("int").alias(name))
+        cut = blocks(indexed, "vector_blocks").join(blocks(asked, "query_blocks"), ["size", "part"])
+        spread = lambda df, own, other, column: (
+            df.join(cut, ["size", "part"])
+            .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*key, column, "id", "v")
+        )
+        ranked = (
+            spread(indexed, "vector_block", "query_block", "cell").groupBy(*key)
+            .cogroup(spread(asked, "query_block", "vector_block", "cells").groupBy(*key))
+            .applyInPandas(_ranker(k, dtype), "query_id long, vec_id long, score double")
+        )
+        once = ranked.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return once.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k).select(
+            "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"
+        )
+
+    queries = rows.where("q")
+    large = F.size("v").isin([size for size, n in counts.items() if n > enough])
+    found = write_table(search(queries.where(large), False), job_dir(spark, "vector-neighbours"))
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    rest = queries.join(complete, "id", "left_anti")
+    return found.join(complete.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(search(rest, True))
