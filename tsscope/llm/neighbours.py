@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from tsscope.plans.workspace import job_dir, write_table
 
-#: Most vectors and most queries that one task ranks at a time.
-CELL = 4096
+#: Bytes of vectors, as doubles, that one task holds.  A task returns ``k`` results for each query, so larger is better.
+TASK_BYTES = 1 << 26
+#: Queries that one task ranks.
+TASK_QUERIES = 4096
 _NORMAL = NormalDist()
 
 
@@ -162,8 +164,8 @@ def nearest(
     centre = {size: total[:-1] / total[-1] for size, total in centre.items()}
 
     def part_of(table: int, axis: np.ndarray, size: int, axes: int) -> np.ndarray:
-        """Neighbouring first axes share a part of about ``CELL`` vectors."""
-        parts = min(axes, math.ceil(counts[size] / CELL))
+        """Neighbouring first axes share a part of about ``TASK_BYTES``."""
+        parts = min(axes, math.ceil(counts[size] * size * 8 / TASK_BYTES))
         return table * axes + axis * parts // axes
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -228,8 +230,10 @@ def nearest(
             queries.select("id", "v").mapInPandas(ask(whole), "size int, part int, cells binary, id long, v binary"), job_dir(spark, "vector-queries")
         )
         # parts with many vectors or queries are cut into blocks; each query block meets each vector block once
-        blocks = lambda df, name: df.groupBy("size", "part").agg(F.ceil(F.count("*") / CELL).cast("int").alias(name))
-        cut = blocks(indexed, "vector_blocks").join(blocks(asked, "query_blocks"), ["size", "part"])
+        blocks = lambda df, n, name: df.groupBy("size", "part").agg(F.count("*").alias("n")).select("size", "part", F.ceil(n).cast("int").alias(name))
+        cut = blocks(indexed, F.col("n") * F.col("size") * 8 / TASK_BYTES, "vector_blocks").join(
+            blocks(asked, F.col("n") / TASK_QUERIES, "query_blocks"), ["size", "part"]
+        )
         spread = lambda df, own, other, column: (
             df.join(cut, ["size", "part"])
             .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
