@@ -18,6 +18,7 @@ from tsscope.llm.repeats import remove_repeats
 from tsscope.llm.simhash import near_duplicates
 from tsscope.llm.texts import fold
 from tsscope.llm.url_filter import canonical_url, judge_urls, junk_page
+from tsscope.plans.workspace import job_dir, write_table
 from tsscope.sources.tables import read_table
 
 #: Rules by host and path: the longest that fits decides.
@@ -39,7 +40,8 @@ def judged_pages(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page may be crawled, by rules and by the canonical URLs that showed junk on any visit."""
     pages = read_table(spark, base, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    blocked = pages.where(junk_page(F.col("html"))).select(canonical_url(F.col("url")).alias("url"))
+    junk = pages.where(junk_page(F.col("html"))).select(canonical_url(F.col("url")).alias("url")).distinct()
+    blocked = write_table(junk, job_dir(spark, "blocked-urls"))  # filter and join use it, the pages are read once
     return judge_urls(pages, "page_id", "url", rules, blocked)
 
 

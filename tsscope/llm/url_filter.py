@@ -1,7 +1,7 @@
 """URL filtering by host and path rules and by a list of blocked URLs.
 
 Both lookups work the same way: the listed keys go into a blocked Bloom filter
-of fixed size, each URL's keys are tested against it inside the scan, and only
+sized by the list, each URL's keys are tested against it inside the scan, and only
 possible hits take part in an exact join with the list, which removes the
 filter's false positives.  Everything is a Spark SQL expression.
 """
@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has this many blocks of 64 bits (1 MB), whatever the length of the list.
-BLOCKS = 1 << 17
+#: Most blocks of 64 bits in a filter (16 MB), so that every task can hold it.
+MOST_BLOCKS = 1 << 21
+#: Listed keys per block: up to 4 let 1 in 300 other keys through, 16 every sixth.
+KEYS_PER_BLOCK, MOST_KEYS_PER_BLOCK = 4, 16
 _BITS_PER_KEY = 4
 #: A page is junk if more than this share of its words is noise; common words of a language make up less than a tenth.
 NOISE_SHARE = 0.3
@@ -63,11 +65,11 @@ def _mask(key_hash: Column) -> Column:
     return mask
 
 
-def _hashed(keys: DataFrame, key: str) -> DataFrame:
+def _hashed(keys: DataFrame, key: str, blocks: int) -> DataFrame:
     """Adds the key's block and mask; the block uses bits that the mask does not."""
     return (
         keys.withColumn("_h", F.xxhash64(key))
-        .withColumn("_block", F.expr(f"cast(pmod(shiftright(_h, 32), {BLOCKS}) as int)"))
+        .withColumn("_block", F.expr(f"cast(pmod(shiftright(_h, 32), {blocks}) as int)"))
         .withColumn("_mask", _mask(F.col("_h"))).drop("_h")
     )
 
@@ -75,13 +77,17 @@ def _hashed(keys: DataFrame, key: str) -> DataFrame:
 def possible_hits(rows: DataFrame, key: str, listed: DataFrame, listed_key: str) -> DataFrame:
     """The rows whose ``key`` may be listed: all that are, and few others.
 
-    The filter is a table of at most ``BLOCKS`` small rows, so it can always be
-    broadcast.  A longer list only makes more false positives.
+    The filter grows with the list up to ``MOST_BLOCKS`` small rows, so it can
+    always be broadcast.  A list too long for it is left to the join that follows.
     """
-    blocks = _hashed(listed.select(F.col(listed_key).alias("_key")), "_key").groupBy("_block").agg(
+    keys = listed.count()
+    if keys > MOST_BLOCKS * MOST_KEYS_PER_BLOCK:
+        return rows
+    size = min(MOST_BLOCKS, 1 << (keys // KEYS_PER_BLOCK).bit_length())
+    blocks = _hashed(listed.select(F.col(listed_key).alias("_key")), "_key", size).groupBy("_block").agg(
         F.bit_or("_mask").alias("_filter")
     )
-    tested = _hashed(rows, key).join(F.broadcast(blocks), "_block")
+    tested = _hashed(rows, key, size).join(F.broadcast(blocks), "_block")
     return tested.where("_mask & _filter = _mask").drop("_block", "_mask", "_filter")
 
 
