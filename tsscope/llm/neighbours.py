@@ -124,7 +124,7 @@ def _ranker(k: int, dtype: type):
 
 
 def nearest(
-    vectors: DataFrame, vec_id: str, vector: str, is_query: Column, k: int = 20, tables: int = 8, recall: float = 0.9,
+    vectors: DataFrame, vec_id: str, vector: str, is_query: Column, k: int = 20, tables: int = 8, recall: float = 0.93,
     enough: int = 2000,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query row.
