@@ -154,6 +154,12 @@ def leaks_of(spark, items, texts):
     return {(r["doc_id"], r["item_id"]): (round(r["similarity"], 3), r["replaced"]) for r in found.collect()}
 
 
+def test_leaks_beside_long_lists(spark):
+    item = "which of the old wooden bridges over the canal was built first by the masons"
+    texts = ["Anna Berta Carla " * 20_000 + item, "1.2,3." * 40_000 + "5 " + item, "Anna Berta Carla " * 20_000]  # lists made up for the test
+    assert set(leaks_of(spark, [item], texts)) == {(0, 0), (1, 0)}
+
+
 def test_leaks_with_added_and_dropped_words(spark):
     item = "how many of the old bridges in Paris were built before the river was moved and who paid for Paris then"  # 21 words
     w = item.split()
