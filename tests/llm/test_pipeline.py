@@ -1,6 +1,7 @@
 """The corpus pipeline on documents made up for the test, odd rows and clashing columns included."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tsscope.plans.workspace import job_dir
@@ -47,6 +48,14 @@ def test_stages_keep_clashing_columns(spark, documents):
     assert packed.select("doc_id").distinct().count() == len(kept)
 
 
+def test_long_lists_of_names_pass_the_benchmark_stage(spark, documents):
+    docs, item = documents
+    base = job_dir(spark, "pipeline-test")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{base}/benchmark.parquet")
+    names = docs.limit(1).withColumn("text", F.repeat(F.lit("Anna Berta Carla "), 20_000))  # made up for the test
+    assert corpus_pipeline.without_benchmark(spark, names, base).count() == 1
+
+
 def test_no_documents(spark, documents):
     docs = documents[0].limit(0)
     base = job_dir(spark, "pipeline-test")
