@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -66,6 +67,20 @@ def test_repeats_equal_brute_force(docs, none, texts):
     assert remove_repeats(none, "text", ["doc_id"]).count() == 0
 
 
+def test_repeats_take_little_memory_outside_tasks(spark):
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(97, 123, 300_000, dtype=np.uint8).tobytes().decode() for _ in range(20)]  # made up, each stands in two documents
+    twice = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
+    tracemalloc.start()
+    try:
+        found = remove_repeats(twice, "text", ["doc_id"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 12_000_000
+    assert found.agg(F.sum("n_removed")).first()[0] == 40 * 300_000
+
+
 def test_near_duplicates(docs, none, texts):
     found = {r["doc_id"]: r for r in near_duplicates(docs, "doc_id", "text", 3, 2).collect()}
     assert found[30]["component_id"] == found[31]["component_id"] == 3
