@@ -80,3 +80,15 @@ def test_late_merge_equals_full_refresh(spark, odd, scratch):
     for key, value in written.items():
         assert _close(value, full.get(key)) or (value is None and key in old and key not in full)
     assert all(_close(old[k], full[k]) for k in full if k in old and k not in written)
+
+
+def test_refresh_does_not_multiply_readings(spark, odd):
+    class Kept:
+        read = staticmethod(lambda: None)
+        replace = staticmethod(lambda rows: rows)
+
+    obs = read_table(spark, odd, "observations")
+    variables = active_variables(read_table(spark, odd, "variable_catalog"), obs)
+    touched = spark.createDataFrame([], "source_id long, label string, freq string, ts_index string")
+    plan = refresh_touched(Kept, obs, touched, variables)._jdf.queryExecution().analyzed().toString()
+    assert "Generate explode" not in plan
