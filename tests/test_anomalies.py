@@ -54,3 +54,11 @@ def test_stl_fills_gaps_for_the_fit_only(spark):
     out = decompose(s, ["series_id"]).collect()
     assert len(out) == len(rows)
     assert all(r["trend"] is not None for r in out)
+
+
+def test_written_components_are_not_computed_again(spark, scratch):
+    days = [("a", dt.date(2024, 1, 1) + dt.timedelta(i), float(i % 7)) for i in range(40)]
+    series = spark.createDataFrame(days, "series_id string, ts_index date, value double")
+    flagged = stl_iqr_anomalies(series, ["series_id"], parts_path=f"{scratch}/parts")
+    assert "FlatMapGroupsInPandas" not in flagged._jdf.queryExecution().toString()
+    assert sorted(flagged.collect()) == sorted(stl_iqr_anomalies(series, ["series_id"]).collect())

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from tsscope.functions.quantiles import approx_quantiles, exact_quantiles_wide
 from tsscope.operators import kernels
 from tsscope.operators.series import rolling
+from tsscope.plans.workspace import write_table
 from tsscope.sources.tables import quoted
 
 cloudpickle.register_pickle_by_value(kernels)
@@ -188,14 +189,19 @@ def decompose(
 
 
 def stl_iqr_anomalies(
-    series: DataFrame, by: Sequence[str], period: int = 7, k: float = 3.0, seasonal: int = 13, robust: bool = True
+    series: DataFrame, by: Sequence[str], period: int = 7, k: float = 3.0, seasonal: int = 13, robust: bool = True,
+    parts_path: str | None = None,
 ) -> DataFrame:
     """STL, then interquartile fences on each series' remainder.
 
     Adds ``lower`` and ``upper`` (remainder fences), ``expected_lower`` and
     ``expected_upper`` (season + trend plus each fence) and ``is_anomaly``.
+    Fences and flags each read the remainders; with ``parts_path``, a new folder,
+    the components are written there first and no series is decomposed twice.
     """
     parts = decompose(series, by, period, seasonal, robust)
+    if parts_path:
+        parts = write_table(parts, parts_path)
     flagged = flag_outliers(parts, list(by), "remainder", k)
     base = F.col("season") + F.col("trend")
     return flagged.select(

@@ -28,14 +28,20 @@ def _next_odd(x: float) -> int:
     return n if n % 2 == 1 else n + 1
 
 
-def _loess(y: np.ndarray, rw: np.ndarray, q: int, at: np.ndarray) -> np.ndarray:
-    """Degree-1 loess of ``y`` (at positions 0..n-1) evaluated at positions ``at``.
+_neighbourhoods_of: dict[tuple[int, ...], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # the last few, by their arguments
+_scales: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # for up to 1024 points, 8 MB at most
 
-    Uses the q nearest points with tricube weights times robustness weights
-    ``rw``; for q > n the neighbourhood radius grows by q/n.
+
+def _neighbourhoods(n: int, q: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The q nearest of the positions 0..n-1 for each position start..stop-1, as indices and as numbers, and their tricube weights.
+
+    For q > n the neighbourhood radius grows by q/n.  They depend on no values,
+    so series of one length and all passes over them share them.
     """
-    n = len(y)
-    at = np.asarray(at, dtype=float)
+    key = (n, q, start, stop)
+    if key in _neighbourhoods_of:
+        return _neighbourhoods_of[key]
+    at = np.arange(start, stop, dtype=float)
     x = np.arange(n, dtype=float)
     if q >= n:
         idx = np.broadcast_to(np.arange(n), (len(at), n))
@@ -45,22 +51,33 @@ def _loess(y: np.ndarray, rw: np.ndarray, q: int, at: np.ndarray) -> np.ndarray:
         idx = lo[:, None] + np.arange(q)[None, :]
         radius = np.maximum(np.abs(at - x[lo]), np.abs(at - x[lo + q - 1]))
     xs = x[idx]
-    d = np.abs(xs - at[:, None])
-    radius = np.maximum(radius, 1e-12)[:, None]
-    u = np.clip(d / radius, 0.0, 1.0)
-    w = (1.0 - u**3) ** 3 * rw[idx]
-    sw = w.sum(axis=1)
+    u = np.clip(np.abs(xs - at[:, None]) / np.maximum(radius, 1e-12)[:, None], 0.0, 1.0)
+    if len(_neighbourhoods_of) >= 8:
+        _neighbourhoods_of.clear()
+    _neighbourhoods_of[key] = idx, xs, (1.0 - u**3) ** 3
+    return _neighbourhoods_of[key]
+
+
+def _loess(y: np.ndarray, rw: np.ndarray, q: int, start: int, stop: int) -> np.ndarray:
+    """Degree-1 loess of each row of ``y`` (at positions 0..n-1) evaluated at positions start..stop-1.
+
+    Uses the q nearest points with tricube weights times robustness weights ``rw``.
+    """
+    idx, xs, near = _neighbourhoods(y.shape[-1], q, start, stop)
+    ys = y.take(idx, axis=-1)
+    w = near * rw.take(idx, axis=-1)
+    sw = w.sum(axis=-1)
     ok = sw > 0
     sw_safe = np.where(ok, sw, 1.0)
-    xm = (w * xs).sum(axis=1) / sw_safe
-    ym = (w * y[idx]).sum(axis=1) / sw_safe
-    sxx = (w * (xs - xm[:, None]) ** 2).sum(axis=1)
-    sxy = (w * (xs - xm[:, None]) * (y[idx] - ym[:, None])).sum(axis=1)
+    xm = (w * xs).sum(axis=-1) / sw_safe
+    ym = (w * ys).sum(axis=-1) / sw_safe
+    from_mean = xs - xm[..., None]
+    sxx = (w * from_mean**2).sum(axis=-1)
+    sxy = (w * from_mean * (ys - ym[..., None])).sum(axis=-1)
     slope = np.where(sxx > 1e-12 * np.maximum(sw_safe, 1.0), sxy / np.where(sxx > 0, sxx, 1.0), 0.0)
-    fit = ym + slope * (at - xm)
+    fit = ym + slope * (np.arange(start, stop, dtype=float) - xm)
     # no weight anywhere near: fall back to the plain local mean
-    fallback = y[idx].mean(axis=1)
-    return np.where(ok, fit, fallback)
+    return fit if ok.all() else np.where(ok, fit, ys.mean(axis=-1))
 
 
 def _moving_average(x: np.ndarray, k: int) -> np.ndarray:
@@ -103,19 +120,17 @@ def stl(
             detr = y - trend
             # cycle-subseries smoothing, each extended by one period at both ends
             cyc = np.empty(n + 2 * p)
-            for j in range(p):
-                sub = detr[j::p]
-                sub_rw = rw[j::p]
-                m = len(sub)
-                at = np.arange(-1, m + 1, dtype=float)
-                sm = _loess(sub, sub_rw, ns, at)
-                cyc[j::p][: m + 2] = sm
+            for from_, to in ((0, n % p), (n % p, p)):  # those with one value more, then the others
+                if from_ < to:
+                    m = -(-(n - from_) // p)
+                    rows = np.arange(from_, to)[:, None] + p * np.arange(-1, m + 1)
+                    cyc[rows + p] = _loess(detr[rows[:, 1:-1]], rw[rows[:, 1:-1]], ns, -1, m + 1)
             # low-pass filter: moving averages p, p, 3, then loess nl
             lp = _moving_average(_moving_average(_moving_average(cyc, p), p), 3)
-            low = _loess(lp, np.ones(len(lp)), nl, np.arange(n, dtype=float))
+            low = _loess(lp, np.ones(len(lp)), nl, 0, n)
             season = cyc[p : p + n] - low
             deseason = y - season
-            trend = _loess(deseason, rw, nt, np.arange(n, dtype=float))
+            trend = _loess(deseason, rw, nt, 0, n)
         if o < outer:
             r = np.abs(y - season - trend)
             h = 6.0 * np.median(r)
@@ -156,14 +171,24 @@ def best_split(x: np.ndarray) -> tuple[int, float]:
     return best_rank_split(midranks(x))
 
 
+def _split_scale(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected rank sum and its spread for the first k of n points, k from 2 to n - 2."""
+    if n in _scales:
+        return _scales[n]
+    k = np.arange(2, n - 1, dtype=float)
+    scale = k * (n + 1) / 2.0, np.sqrt(k * (n - k) * (n + 1) / 12.0)
+    if n <= 1024:
+        _scales[n] = scale
+    return scale
+
+
 def best_rank_split(r: np.ndarray) -> tuple[int, float]:
     """:func:`best_split` of a series given by its mid-ranks."""
     n = len(r)
-    s = np.cumsum(r)
-    k = np.arange(2, n - 1, dtype=float)
-    z = np.abs(s[1 : n - 2] - k * (n + 1) / 2.0) / np.sqrt(k * (n - k) * (n + 1) / 12.0)
+    expected, spread = _split_scale(n)
+    z = np.abs(np.cumsum(r)[1 : n - 2] - expected) / spread
     i = int(np.argmax(z))
-    return int(k[i]), float(z[i])
+    return i + 2, float(z[i])
 
 
 def scored_points(

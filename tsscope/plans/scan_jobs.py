@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tsscope.operators.anomalies import stl_iqr_anomalies
 from tsscope.operators.changepoints import annotate, change_points
 from tsscope.plans.variable_jobs import SERIES_KEYS, current_means
-from tsscope.plans.workspace import table_dir
+from tsscope.plans.workspace import job_dir, table_dir
 from tsscope.sources.stored_table import StoredTable
 
 
 def anomaly_scan(spark: SparkSession, base: str) -> DataFrame:
     """STL (period 7) plus interquartile flags (k = 3) for every feed and variable; table written."""
-    flagged = stl_iqr_anomalies(current_means(spark, base), SERIES_KEYS, period=7, k=3.0)
+    parts_path = job_dir(spark, "anomaly-scan-parts")
+    flagged = stl_iqr_anomalies(current_means(spark, base), SERIES_KEYS, period=7, k=3.0, parts_path=parts_path)
     return StoredTable(spark, table_dir(spark, "anomaly_table", base)).replace(flagged)
 
 
