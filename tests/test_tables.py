@@ -52,6 +52,25 @@ def test_stored_table_upsert_and_replace(spark, scratch):
     assert _rows(t.replace(spark.createDataFrame([], "k int, v string"))) == _rows(t.read()) == []
 
 
+def test_upsert_writes_only_its_rows(spark, scratch, monkeypatch):
+    t = StoredTable(spark, f"{scratch}/t", ["k"])
+    t.replace(spark.range(1000).selectExpr("id AS k", "0 AS v"))
+    t.upsert(spark.createDataFrame([(1, 1), (None, 1)], "k long, v int"))
+    t.upsert(spark.createDataFrame([(1, 2), (None, 2)], "k long, v int"))
+    assert spark.read.parquet(f"{scratch}/t/run-*").count() == 1004
+    assert _rows(t.read().where("v > 0")) == [(1, 2), (None, 1), (None, 2)] and t.read().count() == 1002
+    monkeypatch.setattr("tsscope.sources.stored_table.MOST_CHANGES", 2)
+    assert t.upsert(spark.createDataFrame([(5, 3)], "k long, v int")).count() == 1002
+    assert len(t._runs()) == 1 and _rows(t.read().where("v = 3")) == [(5, 3)]
+
+
+def test_ordered_table_keeps_the_greatest_row(spark, scratch):
+    t = StoredTable(spark, f"{scratch}/t", ["k"], ["at"])
+    for rows in ([(1, 5, "a"), (2, 5, "a")], [(1, 4, "b"), (2, 6, "b")], [(2, 6, "c")]):
+        t.upsert(spark.createDataFrame(rows, "k int, at int, v string"))
+    assert _rows(t.read()) == [(1, 5, "a"), (2, 6, "c")]
+
+
 def test_lost_writes_do_not_count(spark, scratch):
     t = StoredTable(spark, f"{scratch}/t", ["k"])
     t.replace(spark.range(3).withColumnRenamed("id", "k"))
