@@ -9,7 +9,7 @@ stated 0.01.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsscope.functions.aggregates import stable_means
@@ -203,24 +203,28 @@ def _in_period(ts, start, end):
 def compare_periods(spark: SparkSession, base: str) -> DataFrame:
     """Distance between a variable's finite values in two periods of one source, per request.
 
-    Requests join the long readings on ``(source_id, label)``; a reading in
-    both periods enters both samples.  Requests with an unknown label or an
-    empty sample get zero counts and a null distance.
+    Requests meet the long readings by source, label and the four weeks in which they
+    fall, once for each side; a reading in both periods enters both samples.
+    Requests with an unknown label or an empty sample get zero counts and a null
+    distance.
     """
     req = read_table(spark, base, "comparisons")
     obs = _obs(spark, base)
     # a request names its variable by catalogue label; any catalogued column that exists can be compared
     variables = load_variables(_catalog(spark, base), obs)
     long = to_long(obs, variables, ids=("source_id", "ts")).where(finite(F.col("value")))
-    j = long.join(req, ["source_id", "label"])
-    sides = F.filter(
-        F.array(
-            F.when(_in_period(F.col("ts"), F.col("left_start"), F.col("left_end")), F.lit("left")),
-            F.when(_in_period(F.col("ts"), F.col("right_start"), F.col("right_end")), F.lit("right")),
-        ),
-        lambda s: s.isNotNull(),
-    )
-    samples = j.select("request_id", F.explode(sides).alias("side"), "value")
+
+    def weeks(t: Column) -> Column:
+        return F.floor(F.unix_date(to_day(t)) / 28)
+
+    sides = F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_start").alias("start"), F.col(f"{side}_end").alias("end")) for side in ("left", "right")])
+    first, last = (obs.agg(of("ts")).scalar() for of in (F.min, F.max))
+    periods = req.select("request_id", "source_id", "label", F.inline(sides)).withColumn(
+        "_from", weeks(F.greatest("start", first))).withColumn("_to", weeks(F.least("end", last))).where("_from <= _to")
+    periods = periods.select("request_id", "source_id", "label", "side", "start", "end", F.explode(F.sequence("_from", "_to")).alias("_weeks"))
+    met = long.withColumn("_weeks", weeks(F.col("ts"))).join(periods, ["source_id", "label", "_weeks"])
+    samples = met.where(_in_period(F.col("ts"), F.col("start"), F.col("end"))).select("request_id", "side", "value")
     d = wasserstein(samples, ["request_id"])
     out = req.select("request_id").join(d, "request_id", "left")
     return out.select(
