@@ -85,3 +85,8 @@ def test_a_rerun_replaces_the_table(spark, sf0001):
 def test_incidents_meet_readings_by_source_and_period(spark, sf0001):
     plan = variable_jobs.reported_incident_evidence(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "source_id" in plan and "_period" in plan and "Cartesian" not in plan
+
+
+def test_means_shuffle_readings_before_they_multiply(spark, sf0001):
+    plan = variable_jobs.current_means(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by reading, then by feed and day

@@ -18,10 +18,10 @@ from tsscope.operators.compare import change_attribution, correlations
 from tsscope.operators.current import current_readings
 from tsscope.operators.revisions import revised_means
 from tsscope.operators.series import fill_calendar
-from tsscope.plans.workspace import table_dir
+from tsscope.plans.workspace import job_dir, table_dir, write_table
 from tsscope.sources.catalog import active_variables, to_long
 from tsscope.sources.stored_table import StoredTable
-from tsscope.sources.tables import read_table
+from tsscope.sources.tables import quoted, read_table
 
 SERIES_KEYS = ["source_id", "label"]
 #: Days without a change for which thresholds are simulated; longer stretches use the last one.
@@ -36,8 +36,18 @@ def current_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_means(spark: SparkSession, base: str, freq: str = "day") -> DataFrame:
-    """``(source_id, label, ts_index, value)``: mean of finite values per bucket over current readings."""
-    values = current_values(spark, base).withColumn("ts_index", bucket(F.col("ts"), freq))
+    """``(source_id, label, ts_index, value)``: mean of finite values per bucket over current readings.
+
+    Readings are dealt out by feed and bucket before they become one row per
+    variable, so the means need no further shuffle of these many rows.
+    """
+    obs = read_table(spark, base, "observations")
+    variables = active_variables(read_table(spark, base, "variable_catalog"), obs)
+    columns = sorted({v.column_name for v in variables})
+    readings = current_readings(obs).where(F.col("ts").isNotNull()).select("source_id", bucket(F.col("ts"), freq).alias("ts_index"), *map(quoted, columns))
+    # an array keeps the rows where they are; after an unpivot they would be shuffled again
+    each = F.array(*[F.struct(F.lit(v.label).alias("label"), F.col(quoted(v.column_name)).cast("double").alias("value")) for v in variables])
+    values = readings.repartition("source_id", "ts_index").select("source_id", "ts_index", F.inline(each)).where(finite(F.col("value")))
     return stable_means(values, [*SERIES_KEYS, "ts_index"]).drop("n")
 
 
@@ -61,7 +71,9 @@ def reported_incident_evidence(spark: SparkSession, base: str) -> DataFrame:
 
 def anomaly_event_table(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days that stand out from their centred 7-day mean, with the feeds that share them; table written."""
-    flagged = anomalies.rolling_residual_outliers(current_means(spark, base), SERIES_KEYS, window=7, k=3.0)
+    # written, because fences and flags each read the whole series
+    daily = write_table(current_means(spark, base), job_dir(spark, "anomaly-events-means"))
+    flagged = anomalies.rolling_residual_outliers(daily, SERIES_KEYS, window=7, k=3.0)
     events = anomalies.anomaly_events(flagged, "source_id", ["label"]).withColumnRenamed("n_members", "n_sources")
     return StoredTable(spark, table_dir(spark, "anomaly_events", base)).replace(events)
 
