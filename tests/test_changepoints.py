@@ -87,6 +87,15 @@ def test_updated_ranks_equal_ranks_from_scratch():
     assert kernels.sequential_changes(x) == expected
 
 
+def test_points_are_scored_many_at_once(monkeypatch):
+    blocks, of_block = [], kernels._block_scales
+    monkeypatch.setattr(kernels, "_block_scales", lambda block: blocks.append(block) or of_block(block))
+    x = np.random.default_rng(5).permutation(300).astype(float)
+    found = list(kernels.scored_points(x, lambda n: 99.0, 20))
+    assert len(found) == 281 and len(blocks) <= 300 // kernels.BLOCK + 1
+    assert all((a, z) == (k - 1, best) for t, _, a, z, _ in found for k, best in [kernels.best_split(x[: t + 1])])
+
+
 def test_false_alarms_match_the_chosen_rate(spark):
     thresholds = false_alarm_thresholds(spark, rate=1 / 500, longest=150)
     assert len(thresholds) == 131

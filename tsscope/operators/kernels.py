@@ -29,7 +29,8 @@ def _next_odd(x: float) -> int:
 
 
 _neighbourhoods_of: dict[tuple[int, ...], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # the last few, by their arguments
-_scales: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # for up to 1024 points, 8 MB at most
+_scales: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # for up to 1024 points, about 8 MB at most
+BLOCK = 32  # points of a series that are scored at once
 
 
 def _neighbourhoods(n: int, q: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,29 +169,30 @@ def best_split(x: np.ndarray) -> tuple[int, float]:
     Returns ``(k, z)``: the split after the first k points (2 <= k <= n-2)
     with the largest z, the smallest such k on ties.  Needs n >= 4.
     """
-    return best_rank_split(midranks(x))
-
-
-def _split_scale(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Expected rank sum and its spread for the first k of n points, k from 2 to n - 2."""
-    if n in _scales:
-        return _scales[n]
-    k = np.arange(2, n - 1, dtype=float)
-    scale = k * (n + 1) / 2.0, np.sqrt(k * (n - k) * (n + 1) / 12.0)
-    if n <= 1024:
-        _scales[n] = scale
-    return scale
-
-
-def best_rank_split(r: np.ndarray) -> tuple[int, float]:
-    """:func:`best_split` of a series given by its mid-ranks."""
+    r = midranks(x)
     n = len(r)
-    expected, spread = _split_scale(n)
-    z = np.abs(np.cumsum(r)[1 : n - 2] - expected) / spread
+    k = np.arange(2, n - 1, dtype=float)
+    z = np.abs(np.cumsum(r)[1 : n - 2] - k * (n + 1) / 2.0) / np.sqrt(k * (n - k) * (n + 1) / 12.0)
     i = int(np.argmax(z))
     return i + 2, float(z[i])
 
 
+def _block_scales(block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected rank sum and its spread for the first k of n points, k from 2.
+
+    One row for each n from ``block * BLOCK`` on; the spread is infinite where there is no split.
+    """
+    if block in _scales:
+        return _scales[block]
+    n = np.arange(block * BLOCK, (block + 1) * BLOCK, dtype=float)[:, None]
+    k = np.arange(2, max(3, (block + 1) * BLOCK - 2), dtype=float)
+    valid = k <= n - 2
+    scale = k * (n + 1) / 2.0, np.sqrt(np.where(valid, k * (n - k) * (n + 1) / 12.0, np.inf))
+    if (block + 1) * BLOCK <= 1024:
+        _scales[block] = scale
+    return scale
+
+
 def scored_points(
     x: np.ndarray, threshold: Callable[[int], float], startup: int = 20
 ) -> Iterator[tuple[int, int, int, float, bool]]:
@@ -200,31 +202,33 @@ def scored_points(
     a..t are scored with :func:`best_split` and ``(t, n, split, statistic, is_change)``
     is yielded (0-based; ``split`` is the last point before the change).  When the
     score exceeds ``threshold(n)`` the segment restarts just after the split and
-    scanning resumes at ``max(t + 1, a + startup - 1)``.
+    scanning resumes at ``max(t + 1, a + startup - 1)``.  Up to ``BLOCK`` points are
+    scored at once.
     """
     x = np.asarray(x, dtype=float)
-    a, t = 0, startup - 1
-    ranks = np.empty(len(x))  # of the points a .. known-1 among themselves
-    known = 0
+    a, t = 0, max(startup, 4) - 1
     while t < len(x):
-        if known <= a:
-            ranks[a : t + 1] = midranks(x[a : t + 1])
-            known = t + 1
-        while known <= t:  # a new point moves larger ones up by a rank and equal ones by half
-            larger, equal = x[a:known] > x[known], x[a:known] == x[known]
-            ranks[a:known] += larger + 0.5 * equal
-            ranks[known] = known - a + 1 - np.count_nonzero(larger) - 0.5 * np.count_nonzero(equal)
-            known += 1
         n = t - a + 1
-        if n >= 4:
-            k, z = best_rank_split(ranks[a : t + 1])
-            changed = z > threshold(n)
-            yield t, n, a + k - 1, z, changed
+        block = n // BLOCK
+        segment = x[a : min(len(x), a + (block + 1) * BLOCK - 1)]
+        before, new = np.sort(segment[: n - 1]), segment[n - 1 :, None]
+        # twice the rank of each point among those before t; each new point adds 2 to larger ones and 1 to equal ones
+        twice = 1.0 + np.searchsorted(before, segment, "left") + np.searchsorted(before, segment, "right")
+        sums = np.add(segment > new, segment >= new, dtype=float)
+        sums[0] += twice
+        sums = sums.cumsum(axis=0).cumsum(axis=1)[:, 1:-2] / 2.0
+        expected, spread = (s[n - block * BLOCK :][: len(new), : sums.shape[1]] for s in _block_scales(block))
+        z = np.abs(sums - expected) / spread
+        splits = z.argmax(axis=1)
+        for i, (split, best) in enumerate(zip(splits.tolist(), z[np.arange(len(z)), splits].tolist())):
+            changed = best > threshold(n + i)
+            yield t + i, n + i, a + split + 1, best, changed
             if changed:
-                a, known = a + k, 0
-                t = max(t + 1, a + startup - 1)
-                continue
-        t += 1
+                a, t = a + split + 2, t + i
+                t = max(t + 1, a + max(startup, 4) - 1)
+                break
+        else:
+            t += len(new)
 
 
 def sequential_changes(
