@@ -10,6 +10,13 @@ applied as distributed jobs.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -19,10 +26,14 @@ from pyspark.sql import functions as F
 
 from tsscope.functions.buckets import to_day
 from tsscope.functions.predicates import finite
+from tsscope.operators import kernels
 from tsscope.operators.anomalies import iqr_fences, outside
 from tsscope.sources.catalog import Variable
 from tsscope.sources.tables import quoted
 
+cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ("mean_var1", "residual_var1", "share_above", "mean_var2", "log_rows")
 
 
@@ -44,6 +55,39 @@ def day_features(observations: DataFrame, alert_level: float = 900.0) -> DataFra
     return out.select("source_id", "ts_index", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
+def _fences_before(incidents: pa.Table, readings: pa.Table, k: float) -> pa.Table:
+    """Fences of the values in ``[_from, starts_at)`` of each incident that has some."""
+    times, values = _in_time_order(readings)
+    start, stop = (np.searchsorted(times, _micros(incidents[c])) for c in ("_from", "starts_at"))
+    some = stop > start
+    start, stop, slices = start[some], stop[some], kernels.Slices(values)
+    q1, q3 = (slices.quantile(start, stop, p) for p in (0.25, 0.75))
+    found = [incidents["incident_id"].filter(pa.array(some)), *map(pa.array, (stop - start, q1 - k * (q3 - q1), q3 + k * (q3 - q1)))]
+    return pa.table(found, ["incident_id", "n_before", "lower", "upper"])
+
+
+def _outside_during(incidents: pa.Table, readings: pa.Table) -> pa.Table:
+    """How many values in ``[starts_at, ends_at)`` there are and how many lie outside the fences (none: no values do)."""
+    times, values = _in_time_order(readings)
+    start = np.searchsorted(times, _micros(incidents["starts_at"]))
+    open_end = np.asarray(incidents["ends_at"].is_null())
+    stop = np.maximum(start, np.where(open_end, len(times), np.searchsorted(times, _micros(incidents["ends_at"]))))
+    lower, upper = (pc.fill_null(incidents[c], rest).to_numpy() for c, rest in (("lower", -np.inf), ("upper", np.inf)))
+    slices = kernels.Slices(values)
+    inside = slices.count(start, stop, upper, "right") - slices.count(start, stop, lower, "left")
+    return pa.table([incidents["incident_id"], pa.array(stop - start), pa.array(stop - start - inside)], ["incident_id", "n", "n_outside"])
+
+
+def _micros(times: pa.ChunkedArray) -> np.ndarray:
+    return pc.fill_null(times.cast(pa.int64()), 0).to_numpy()
+
+
+def _in_time_order(readings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    times = _micros(readings["ts"])
+    order = np.argsort(times, kind="stable")
+    return times[order], readings["value"].to_numpy()[order]
+
+
 def incident_evidence(
     incidents: DataFrame, readings: DataFrame, variables: list[Variable], days_before: int = 28, k: float = 3.0
 ) -> DataFrame:
@@ -51,29 +95,40 @@ def incident_evidence(
 
     ``readings`` holds one row per reading with ``source_id``, ``ts`` and the variables'
     columns; an incident's label names its variable, whatever its case and outer
-    blanks.  Incidents and readings meet by source and period of ``days_before`` days,
-    so no feed's whole history meets an incident.  Returns one row per incident:
-    ``incident_id, n_before, lower, upper, n_during, n_outside`` with interquartile fences
-    (factor ``k``) of the finite values before; fences and ``n_outside`` are null when
-    there are none.  An incident without end runs to the last reading.
+    blanks.  Returns one row per incident: ``incident_id, n_before, lower, upper,
+    n_during, n_outside`` with interquartile fences (factor ``k``) of the finite values
+    before; fences and ``n_outside`` are null when there are none.  An incident without
+    end runs to the last reading.
+
+    The values of a variable meet all its incidents at once, by periods of ``days_before``
+    days, so a reading is not repeated for each incident that it belongs to.
     """
     def period(t: Column) -> Column:
         return F.floor(F.unix_date(to_day(t)) / days_before)
 
-    before = F.col("starts_at") - F.make_dt_interval(F.lit(days_before))
-    end = F.coalesce(F.col("ends_at"), readings.agg(F.max("ts")).scalar())
-    wanted = incidents.select(
-        "incident_id", "source_id", "starts_at", "ends_at", F.upper(F.trim("label")).alias("_label"), before.alias("_from"),
-        F.explode(F.sequence(period(before), F.greatest(period(F.col("starts_at")), period(end)))).alias("_period"))
-    met = readings.withColumn("_period", period(F.col("ts"))).join(wanted, ["source_id", "_period"])
+    series = ["source_id", "_label", "_group"]
+    known = incidents.select("incident_id", "source_id", "starts_at", "ends_at", F.upper(F.trim("label")).alias("_label")).where(
+        F.col("_label").isin([v.label.strip().upper() for v in variables]))
     value = F.coalesce(*[F.when(F.col("_label") == v.label.strip().upper(), F.col(quoted(v.column_name)).cast("double")) for v in variables])
-    started = F.col("ts") >= F.col("starts_at")
-    within = (F.col("ts") >= F.col("_from")) & (~started | F.col("ends_at").isNull() | (F.col("ts") < F.col("ends_at")))
-    values = met.where(within).select("incident_id", value.alias("value"), started.alias("_started")).where(finite(F.col("value")))
-
-    fences = iqr_fences(values.where(~F.col("_started")), ["incident_id"], k=k).select("incident_id", F.col("n").alias("n_before"), "lower", "upper")
-    during = values.where("_started").join(fences, "incident_id", "left").groupBy("incident_id").agg(
-        F.count("*").alias("n_during"), F.count_if(outside(F.col("value"), F.col("lower"), F.col("upper"))).alias("_outside"))
+    dated = readings.withColumn("_period", period(F.col("ts")))
+
+    def judged(wanted: DataFrame, periods: Column, judge: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """``judge`` for the incidents of each group with the values of its ``periods``."""
+        groups = wanted.select(*series, F.explode(periods).alias("_period")).groupBy("source_id", "_period").agg(
+            F.collect_set(F.struct("_label", "_group")).alias("_groups"))
+        met = dated.join(groups, ["source_id", "_period"]).withColumn("_g", F.explode("_groups")).select("*", "_g.*")
+        values = met.select(*series, "ts", value.alias("value")).where(finite(F.col("value")))
+        return wanted.groupBy(*series).cogroup(values.groupBy(*series)).applyInArrow(judge, schema)
+
+    started = period(F.col("starts_at"))
+    fences = judged(
+        known.withColumn("_from", F.col("starts_at") - F.make_dt_interval(F.lit(days_before))).withColumn("_group", started),
+        F.array(F.col("_group") - 1, F.col("_group")), lambda i, r: _fences_before(i, r, k),
+        "incident_id long, n_before long, lower double, upper double")
+    end = F.coalesce(F.col("ends_at"), readings.agg(F.max("ts")).scalar())
+    lasting = known.join(fences, "incident_id", "left").withColumn("_group", F.explode(F.sequence(started, F.greatest(started, period(end)))))
+    during = judged(lasting, F.array("_group"), _outside_during, "incident_id long, n long, n_outside long").groupBy("incident_id").agg(
+        F.sum("n").alias("n_during"), F.sum("n_outside").alias("_outside"))
     found = incidents.select("incident_id").join(fences, "incident_id", "left").join(during, "incident_id", "left")
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
     return found.select(

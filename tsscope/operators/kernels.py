@@ -5,6 +5,7 @@ work on one series of a few hundred or thousand points:
 
 * :func:`stl` - seasonal-trend decomposition by loess (Cleveland,
   Cleveland, McRae and Terpenning, 1990).
+* :class:`Slices` - quantiles and counts of many slices of one series.
 * :func:`scored_points`, :func:`sequential_changes` - successive change points by the
   Mann-Whitney rank statistic, restarting after each detection.
 
@@ -143,6 +144,56 @@ def stl(
     return season, trend, y - season - trend
 
 
+# ------------------------------------------------- slices of a series
+
+
+class Slices:
+    """Quantiles and counts of any slices ``values[start:stop]``, many at once.
+
+    The values are dealt out by the bits of their rank, highest first (a wavelet
+    matrix), so a slice costs a few steps for each bit and not one for each value.
+    """
+
+    def __init__(self, values: np.ndarray):
+        order = np.argsort(values, kind="stable")
+        self.sorted = values[order]
+        ranks = np.empty(len(values), np.int32)
+        ranks[order] = np.arange(len(values), dtype=np.int32)
+        self.levels = []  # of each bit: how many ranks before each position lack it
+        for bit in reversed(range(len(values).bit_length())):
+            lacks = ranks >> bit & 1 == 0
+            self.levels.append((bit, np.concatenate([[0], np.cumsum(lacks, dtype=np.int32)])))
+            ranks = np.concatenate([ranks[lacks], ranks[~lacks]])
+
+    def _nth(self, start: np.ndarray, stop: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The value with ``n`` others before it in the order of each slice."""
+        rank = np.zeros(len(n), np.int64)
+        for bit, lacking in self.levels:
+            low = lacking[stop] - lacking[start]
+            high = n >= low
+            rank += high.astype(np.int64) << bit
+            n = np.where(high, n - low, n)
+            start, stop = (np.where(high, lacking[-1] + at - lacking[at], lacking[at]) for at in (start, stop))
+        return self.sorted[rank]
+
+    def quantile(self, start: np.ndarray, stop: np.ndarray, p: float) -> np.ndarray:
+        """Linearly interpolated quantile (type 7) of each slice; slices must not be empty."""
+        at = (stop - start - 1) * p
+        low, high = (self._nth(start, stop, n.astype(np.int64)) for n in (np.floor(at), np.ceil(at)))
+        part = at - np.floor(at)
+        return np.where((part == 0) | (low == high), low, (1 - part) * low + part * high)
+
+    def count(self, start: np.ndarray, stop: np.ndarray, limit: np.ndarray, side: str) -> np.ndarray:
+        """How many values of each slice are below its limit (``left``) or at most the limit (``right``)."""
+        rank = np.searchsorted(self.sorted, limit, side)
+        found = np.zeros(len(rank), np.int64)
+        for bit, lacking in self.levels:
+            high = rank >> bit & 1 == 1
+            found += np.where(high, lacking[stop] - lacking[start], 0)
+            start, stop = (np.where(high, lacking[-1] + at - lacking[at], lacking[at]) for at in (start, stop))
+        return found
+
+
 # ------------------------------------------------- rank change points
 
 
