@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tsscope.functions.buckets import to_day
 from tsscope.functions.predicates import finite
 from tsscope.operators import kernels
-from tsscope.operators.anomalies import iqr_fences, outside
 from tsscope.sources.catalog import Variable
 from tsscope.sources.tables import quoted
 
