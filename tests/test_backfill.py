@@ -1,5 +1,6 @@
 """Exports joined with loaded readings, against the same steps in plain Python."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -81,3 +82,15 @@ def test_preview_lists_changed_flags(spark, odd, values):
     for (source, label, day, _), (old, new) in got.items():
         assert new == pytest.approx(after[source, label][day])
         assert old == pytest.approx(before[source, label].get(day))
+
+
+def test_flags_read_written_means_only(spark, scratch):
+    """An export adds a peak to feed 1 and to rows without a feed; feed 2 has no export."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(30)]
+    rows = [(s, "VAR1", d, float(i % 3), False) for s in (1, 2, None) for i, d in enumerate(days)]
+    rows += [(s, "VAR1", days[15], 500.0, True) for s in (1, 1, None)]
+    values = spark.createDataFrame(rows, "source_id bigint, label string, ts_index date, value double, exported boolean")
+    changed = backfill_jobs.changed_flags(values, f"{scratch}/means")
+    plan = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" not in plan, "the values are not worked out again"
+    assert {(r["source_id"], r["ts_index"], r["change"]) for r in changed.collect()} == {(1, days[15], "appears")}

export_backfill_impact: work out daily means once and write them

Symptom: shuffled data grew faster than the input, and every preview resolved all readings and parsed all export lines three times.
Evidence: three stages read the same 248 MB of readings again, and two of them shuffled all 19.5 million values by series, so a large feed fell into few tasks.
Fix: values are dealt by series and day once, their daily means are written, and the list of series with exports and both sets of flags read those means.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3302 -> 2600 s, shuffle 9.27 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.46 GB, longest task 128 -> 138 s, peak JVM execution memory of a task 1510 -> 1510 MB; at 6 GB of input CPU 18020 -> 13241 s, shuffle 57.39 -> 46.25 GB, spill 4.37 -> 4.05 GB, read 6.52 -> 8.88 GB, longest task 160 -> 177 s, peak JVM execution memory of a task 3758 -> 3758 MB; with hot keys, at 1 GB of input CPU 3261 -> 2481 s, shuffle 8.98 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.45 GB, longest task 132 -> 111 s, peak JVM execution memory of a task 1510 -> 1510 MB.

@@ -15,7 +15,7 @@ from tsscope.functions.predicates import finite, not_nan
 from tsscope.operators.anomalies import rolling_residual_outliers
 from tsscope.operators.current import current_readings
 from tsscope.plans.variable_jobs import SERIES_KEYS
-from tsscope.plans.workspace import table_dir
+from tsscope.plans.workspace import job_dir, table_dir, write_table
 from tsscope.sources.catalog import active_variables, to_long
 from tsscope.sources.csv_exports import RAW_LINES_SCHEMA, classify_lines, quarantine, readings
 from tsscope.sources.stored_table import StoredTable
@@ -63,16 +63,19 @@ def backfilled_means(spark: SparkSession, base: str) -> DataFrame:
         classified.unpersist()
 
 
-def changed_flags(values: DataFrame) -> DataFrame:
+def changed_flags(values: DataFrame, means_path: str) -> DataFrame:
     """Days whose anomaly flag depends on whether exported values count.
 
     ``values`` holds finite values by feed, label and day, and whether they are ``exported``.
-    Each series is flagged without and with them, by its centred 7-day mean.
+    Each series is flagged without and with them, by its centred 7-day mean.  The daily
+    means are written to ``means_path``, a new folder: the steps after them read them
+    several times, and the values are then resolved and parsed once.
     """
-    touched = values.where("exported").select(*SERIES_KEYS).distinct()
     parts = {"before": ~F.col("exported"), "after": F.lit(True)}
-    means = stable_means(values.join(touched, SERIES_KEYS, "left_semi"), DAY_KEYS, parts=parts)
-    states = means.unpivot(DAY_KEYS, ["value_before", "value_after"], "state", "value").where("value IS NOT NULL")
+    # dealt by day first: tasks hold few of a day's values, so adding them up before the shuffle fills memory and saves little
+    means = write_table(stable_means(values.repartition(*DAY_KEYS), DAY_KEYS, parts=parts), means_path)
+    touched = means.where("n_after > n_before").select(*SERIES_KEYS).distinct()
+    states = means.join(touched, SERIES_KEYS, "left_semi").unpivot(DAY_KEYS, ["value_before", "value_after"], "state", "value").where("value IS NOT NULL")
     flagged = rolling_residual_outliers(states, [*SERIES_KEYS, "state"], window=7, k=3.0)
 
     def of(state: str, column: str):
@@ -90,5 +93,6 @@ def backfill_preview(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly flags that would appear or vanish if delivered exports were loaded; preview table written."""
     lines = classify_lines(read_table(spark, base, "raw_lines", RAW_LINES_SCHEMA))
     exported = with_source(readings(lines), read_table(spark, base, "sources")).where("source_id IS NOT NULL")
-    preview = changed_flags(_all_values(spark, base, exported).where(finite(F.col("value"))))
+    preview = changed_flags(_all_values(spark, base, exported).where(finite(F.col("value"))),
+                            job_dir(spark, "backfill_daily_means"))
     return StoredTable(spark, table_dir(spark, "backfill_preview", base)).replace(preview)
