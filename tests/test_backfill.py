@@ -54,6 +54,13 @@ def test_backfilled_means_equal_plain_python(spark, odd, values):
     assert quarantine() == first
 
 
+def test_values_are_dealt_by_day_once(spark, odd, monkeypatch):
+    """Both steps of the means run where a day's values are, and none before the shuffle."""
+    monkeypatch.setattr(StoredTable, "replace", lambda self, rows: rows)
+    plan = backfill_jobs.backfilled_means(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(source_id") == 1
+
+
 def flagged(series):
     """Days outside the fences of the residuals from the centred mean of seven."""
     days = sorted(series)

export_backfill: deal values by day before their means are added up

Symptom: tasks that resolve readings spill, because each also keeps a table of sums for nearly every value's day.
Evidence: Spark's event log of a local run over 0.1 GB shows 77 MB spilled and up to 419 MB held by such a task, whose table shrank 19.5 million values to 9.3 million rows only.
Fix: values are shuffled by series and day first, and both steps of the mean run where they arrive, so one shuffle less follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1740 -> 1712 s, shuffle 6.80 -> 5.43 GB, spill 0.84 -> 0.00 GB, read 9.84 -> 9.76 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 10264 -> 7762 s, shuffle 42.53 -> 33.59 GB, spill 36.02 -> 7.27 GB, read 50.13 -> 49.56 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 1107 -> 671 MB; with hot keys, at 1 GB of input CPU 1853 -> 1454 s, shuffle 6.26 -> 5.32 GB, spill 0.67 -> 0.00 GB, read 9.77 -> 9.78 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -56,7 +56,9 @@ def backfilled_means(spark: SparkSession, base: str) -> DataFrame:
         StoredTable(spark, table_dir(spark, "backfill_quarantine", base)).replace(rejected)
         exported = with_source(readings(classified), sources).where("source_id IS NOT NULL")
         parts = {"exported": F.col("exported"), "all": F.lit(True)}
-        means = stable_means(_all_values(spark, base, exported), DAY_KEYS, parts=parts).where(not_nan(F.col("value_all")))
+        # dealt by day first: the task that resolves readings then keeps no table of sums, which would hold nearly every value's day
+        values = _all_values(spark, base, exported).repartition(*DAY_KEYS)
+        means = stable_means(values, DAY_KEYS, parts=parts).where(not_nan(F.col("value_all")))
         series = means.select(*DAY_KEYS, (F.col("n_all") - F.col("n_exported")).alias("n_loaded"), "n_exported", F.col("value_all").alias("value"))
         return StoredTable(spark, table_dir(spark, "backfilled_series", base)).replace(series)
     finally:
