@@ -10,7 +10,7 @@ from tsscope.operators.current import current_readings, merge_deliveries
 from tsscope.operators.store import STORE_KEYS, refresh_touched, store_rows, touched_buckets
 from tsscope.plans.quality_jobs import merge_into_current
 from tsscope.plans.store_jobs import open_store
-from tsscope.sources.catalog import active_variables
+from tsscope.sources.catalog import Variable, active_variables
 from tsscope.sources.stored_table import StoredTable
 from tsscope.sources.tables import read_table
 
@@ -80,6 +80,24 @@ def test_lost_writes_do_not_count(spark, scratch):
     assert t.read().count() == 3
 
 
+def test_store_resolves_readings_once(spark, odd):
+    obs = read_table(spark, odd, "observations")
+    store = store_rows(current_readings(obs), active_variables(read_table(spark, odd, "variable_catalog"), obs))
+    assert store._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_store_of_repeated_missing_and_infinite_values(spark):
+    inf, at = float("inf"), dt.datetime(2024, 12, 30, 5)
+    rows = [(1, at, 1.0), (1, at, 1.0), (1, at, float("nan")), (1, at, None), (1, None, 5.0), (None, at, 3.0), (2, at, inf), (2, at, -inf), (3, at, None)]
+    got = store_rows(spark.createDataFrame(rows, "source_id long, ts timestamp_ntz, v double"), [Variable("A.1", "v", 2.0, 1.0, True)])
+    values = {(1, "mean"): 1, (1, "count"): 2, (1, "count_above"): 0, (1, "count_equal"): 2,
+              (None, "mean"): 3, (None, "count"): 1, (None, "count_above"): 1, (None, "count_equal"): 0,
+              (2, "count"): 2, (2, "count_above"): 1, (2, "count_equal"): 0}
+    keys = {"day": "2024-12-30", "week": "2024-01", "month": "2024-12"}
+    expected = {(source, "A.1", freq, agg, key): v for (source, agg), v in values.items() for freq, key in keys.items()}
+    assert {tuple(r)[:5]: r["value"] for r in got.select(*STORE_KEYS, "value").collect()} == expected
+
+
 def test_late_merge_equals_full_refresh(spark, odd, scratch):
     obs = read_table(spark, odd, "observations")
     variables = active_variables(read_table(spark, odd, "variable_catalog"), obs)
